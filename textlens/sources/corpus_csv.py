@@ -26,6 +26,9 @@ CSV_OPTIONS = {
     "lineSep": "\n",
 }
 
+# Stands for an unquoted empty field while reading (a lone U+0001 control character).
+NULL_MARKER = "\u0001"
+
 # The three columns of a corpus file; the key's header may be blank.
 CORPUS_FILE = T.StructType([
     T.StructField("index", T.StringType()),
@@ -43,8 +46,12 @@ def write_corpus_csv(df: DataFrame, uri: str, mode: str = "overwrite") -> None:
 def read_corpus_records(spark: SparkSession, uri: str) -> DataFrame:
     """The raw text fields of corpus CSV files, with a declared schema."""
     opts = dict(CSV_OPTIONS)
-    opts.pop("emptyValue")
     opts.pop("lineSep")
+    # An unquoted empty field is NULL and a quoted one ("") the empty string:
+    # the reader reports unquoted empties as ``nullValue``, so a marker that no
+    # real field holds keeps the two apart.
+    opts["nullValue"] = NULL_MARKER
+    opts["emptyValue"] = ""
     return (
         spark.read.schema(CORPUS_FILE)
         .options(**opts)
