@@ -70,9 +70,10 @@ def _count_model(spark: SparkSession, data_dir: str) -> tuple[PipelineModel, lis
 
 def count_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sparse term counts of every labelled review over the training vocabulary."""
-    model, vocab, _ = _count_model(spark, data_dir)
+    vocab = fx.vocabulary_list(fit_vocabulary(spark, data_dir))
+    model = PipelineModel(stages=fx.count_feature_pipeline(stop_words(spark, data_dir), vocab))
     out = model.transform(labelled_reviews(spark, data_dir))
-    return out.select("review_id", *fx.sparse_columns("counts", len(vocab)))
+    return fx.sparse_arrays(out, "review_id", "counts", len(vocab))
 
 
 _VOCAB_POSITIONS_SQL = f"SELECT token, position FROM ({FIT_VOCABULARY_SQL})"
@@ -105,8 +106,7 @@ def tfidf_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts times the training IDF, without row scaling, for every labelled review."""
     model, vocab, _ = _count_model(spark, data_dir)
     out = model.transform(labelled_reviews(spark, data_dir))
-    return out.select("review_id", *fx.sparse_columns("counts", len(vocab), values_from="tfidf",
-                                                     values_name="values"))
+    return fx.sparse_arrays(out, "review_id", "counts", len(vocab), values_from="tfidf", values_name="values")
 
 
 TFIDF_VECTORS_SQL = f"""

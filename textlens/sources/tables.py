@@ -69,6 +69,20 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+# Tables whose rows grow with the data; the others are small, fixed lookups.
+GROWING = {"reviews", "encoded_reviews", "train_lines", "score_requests"}
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one Parquet table of a data folder with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    """Read one Parquet table of a data folder with its declared schema.
+
+    A growing table stored in fewer splits than the cluster has cores (a
+    single large row group, say) is spread over the cores, since every job
+    over it does heavy per-row text work. Well-split inputs are left alone.
+    """
+    df = spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    if name in GROWING:
+        cores = spark.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < cores:
+            df = df.repartition(cores)
+    return df
