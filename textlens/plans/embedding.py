@@ -62,7 +62,7 @@ def _test_scores(learner, w, rows: DataFrame) -> DataFrame:
 def _train_and_score(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     learner, w, _, rows = fit_network(spark, data_dir, name)
     out = run_dir(spark, f"{name}-embedding")
-    _test_scores(learner, w, rows).write.mode("overwrite").parquet(out)
+    _test_scores(learner, w, rows).write.parquet(out)
     rows.unpersist()
     return spark.read.parquet(out).select("seq_id", "label", "probability", "prediction")
 
@@ -86,7 +86,7 @@ def training_history(spark: SparkSession, data_dir: str, name: str = "pooled") -
     """Loss and accuracy per epoch on training and validation rows of one network."""
     _, _, hist, rows = fit_network(spark, data_dir, name)
     out = run_dir(spark, f"{name}-history")
-    hist.write.mode("overwrite").parquet(out)
+    hist.write.parquet(out)
     rows.unpersist()
     return spark.read.parquet(out)
 
@@ -95,15 +95,15 @@ def _job(spark: SparkSession, data_dir: str, names, out_dir: str | None, label:
     out = out_dir or run_dir(spark, label)
     for name in names:
         learner, w, hist, rows = fit_network(spark, data_dir, name)
-        hist.write.mode("overwrite").parquet(f"{out}/{name}/history")
+        hist.write.parquet(f"{out}/{name}/history")
         trainer.save_weights(spark, w, f"{out}/{name}/model", {"network": name, **SETTINGS[name]})
         scored = _test_scores(learner, w, rows).withColumn("model", F.lit(name))
-        scored.write.mode("overwrite").parquet(f"{out}/{name}/predictions")
+        scored.write.parquet(f"{out}/{name}/predictions")
         preds = spark.read.parquet(f"{out}/{name}/predictions").withColumn("split", F.lit("test"))
         loss = metrics.evaluate_loss(preds).select(
             F.lit(name).alias("model"), F.col("bce" if learner.network.loss == "bce" else "mse").alias("loss"),
             "accuracy")
-        loss.write.mode("overwrite").parquet(f"{out}/{name}/test_metrics")
+        loss.write.parquet(f"{out}/{name}/test_metrics")
         rows.unpersist()
     parts = [spark.read.parquet(f"{out}/{n}/predictions") for n in names]
     result = parts[0]

@@ -416,14 +416,14 @@ def review_term_profile(spark: SparkSession, data_dir: str, out_dir: str | None
     counts = _profile_scoped_counts(spark, data_dir, split).persist()
     try:
         top = terms.top_terms(counts, k, by=("scope",)).select("scope", F.col("rank").cast("int"), "token", "n")
-        top.write.mode("overwrite").parquet(f"{out}/top_terms")
-        label_counts(spark, data_dir, split).write.mode("overwrite").parquet(f"{out}/label_counts")
+        top.write.parquet(f"{out}/top_terms")
+        label_counts(spark, data_dir, split).write.parquet(f"{out}/label_counts")
         filtered = counts.where(F.col("scope") == "filtered").select("token", "n")
-        terms.frequency_spectrum(filtered, 5).write.mode("overwrite").parquet(f"{out}/frequency_spectrum")
+        terms.frequency_spectrum(filtered, 5).write.parquet(f"{out}/frequency_spectrum")
         by_class = counts.where(F.col("scope") != "raw").withColumn(
             "scope", F.when(F.col("scope") == "filtered", F.lit("all")).otherwise(F.col("scope")))
-        terms.log_frequency_histogram(by_class).write.mode("overwrite").parquet(f"{out}/log_frequency_histogram")
-        terms.cloud_term_weights(filtered, stop_words(spark, data_dir)).write.mode("overwrite").parquet(
+        terms.log_frequency_histogram(by_class).write.parquet(f"{out}/log_frequency_histogram")
+        terms.cloud_term_weights(filtered, stop_words(spark, data_dir)).write.parquet(
             f"{out}/cloud_term_weights")
     finally:
         counts.unpersist()

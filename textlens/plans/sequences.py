@@ -203,7 +203,7 @@ def padded_training_sets(spark: SparkSession, data_dir: str, out_dir: str | None
                          head_holdout: int = 10_000) -> DataFrame:
     """Write both padded training inputs as a table partitioned by variant and role."""
     out = out_dir or run_dir(spark, "padded-training-sets")
-    padded_sets(_encoded(spark, data_dir), head_holdout=head_holdout).write.mode("overwrite").partitionBy(
+    padded_sets(_encoded(spark, data_dir), head_holdout=head_holdout).write.partitionBy(
         "variant", "role").parquet(out)
     return spark.read.parquet(out).select("variant", "seq_id", "role", "ids", "label")
 
@@ -250,7 +250,7 @@ def decode_corpus_files(spark: SparkSession, data_dir: str, out_dir: str | None
                 F.col("row_index").alias("index"), F.col("review").alias("reviews"), F.col("label").alias("labels"))
             write_corpus_csv(part, f"{out}/{split}")
         result = rows.select("split", "row_index", "seq_id", "review", "label")
-        result.write.mode("overwrite").parquet(f"{out}/_decoded")
+        result.write.parquet(f"{out}/_decoded")
     finally:
         rows.unpersist()
     return spark.read.parquet(f"{out}/_decoded")

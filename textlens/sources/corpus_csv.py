@@ -37,7 +37,7 @@ CORPUS_FILE = T.StructType([
 ])
 
 
-def write_corpus_csv(df: DataFrame, uri: str, mode: str = "overwrite") -> None:
+def write_corpus_csv(df: DataFrame, uri: str, mode: str = "errorifexists") -> None:
     """Write ``index, reviews, labels`` (in that order) as headed CSV files in ``uri``."""
     out = df.select(F.col("index").cast("string"), F.col("reviews").cast("string"), F.col("labels").cast("string"))
     out.write.mode(mode).options(**CSV_OPTIONS).csv(uri)

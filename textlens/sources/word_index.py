@@ -21,4 +21,4 @@ def read_word_index(spark: SparkSession, uri: str) -> DataFrame:
 def write_word_index(index: DataFrame, uri: str) -> None:
     """Write ``word, rank`` as one JSON object file (the dictionary is a bounded table)."""
     obj = index.agg(F.to_json(F.map_from_entries(F.collect_list(F.struct("word", "rank")))).alias("value"))
-    obj.coalesce(1).write.mode("overwrite").text(uri)
+    obj.coalesce(1).write.text(uri)

@@ -1,9 +1,9 @@
 """Streaming scoring jobs with exactly-once, restartable sinks.
 
 Each micro-batch is processed by ``foreachBatch`` and written to its own
-``batch_id=N`` folder with overwrite, so a batch replayed after a failure
-replaces its earlier partial output instead of adding to it. The stream's
-checkpoint records which input files each batch took.
+``batch_id=N`` folder exactly once, so a batch replayed after a failure
+neither adds a second copy nor loses rows. The stream's checkpoint records
+which input files each batch took.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from textlens.functions import text as tx
 from textlens.operators import linear, scoring
 from textlens.operators.corpus import stop_word_list
 from textlens.sources.tables import REVIEWS, SCORE_REQUESTS, read_table, table_path
-from textlens.streaming.sources import parquet_stream
+from textlens.streaming.sources import parquet_stream, write_batch
 from textlens.workspace import run_dir
 
 COUNT_MODEL = "review-counts-lr"
@@ -55,8 +55,8 @@ def score_review_stream(spark: SparkSession, source: str, stop_words: list[str],
         docs = batch.select("review_id", "split", tx.valid_label("label").alias("label"),
                             tx.remove_stop_words(tx.tokenize("review"), stop_words).alias("kept"))
         scored = linear.linear_scores(docs, weights, intercept, "review_id", keep=("split", "label"))
-        scored.select("review_id", "split", "label", "probability", "prediction").write.mode(
-            "overwrite").parquet(_batch_dir(results, batch_id))
+        write_batch(scored.select("review_id", "split", "label", "probability", "prediction"),
+                    _batch_dir(results, batch_id))
 
     _run(stream, handle, f"{out_dir}/checkpoint")
     return _read_sink(spark, results, "review_id bigint, split string, label int, probability double, "
@@ -111,13 +111,13 @@ def score_request_stream(spark: SparkSession, source: str, term_weights: DataFra
         fresh_new = fresh_new.persist()
         parsed = scoring.parse_requests(fresh_new, dim).persist()
         scored = scoring.score_instances(parsed, text_weights, text_b, vector_w, vector_b)
-        scored.write.mode("overwrite").parquet(_batch_dir(roots["results"], batch_id))
+        write_batch(scored, _batch_dir(roots["results"], batch_id))
         done = batch.sparkSession.read.parquet(_batch_dir(roots["results"], batch_id))
-        scoring.render_responses(done).write.mode("overwrite").parquet(_batch_dir(roots["responses"], batch_id))
-        parsed.where(~F.col("ok")).select("request_id", "position", "endpoint", "received_at", "reason").write.mode(
-            "overwrite").parquet(_batch_dir(roots["quarantine"], batch_id))
-        fresh_new.select("request_id", "received_date").write.mode("overwrite").partitionBy(
-            "received_date").parquet(_batch_dir(roots["seen"], batch_id))
+        write_batch(scoring.render_responses(done), _batch_dir(roots["responses"], batch_id))
+        write_batch(parsed.where(~F.col("ok")).select("request_id", "position", "endpoint", "received_at", "reason"),
+                    _batch_dir(roots["quarantine"], batch_id))
+        write_batch(fresh_new.select("request_id", "received_date"), _batch_dir(roots["seen"], batch_id),
+                    partition_by=("received_date",))
         parsed.unpersist()
         fresh_new.unpersist()
         fresh.unpersist()

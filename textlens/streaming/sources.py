@@ -20,3 +20,25 @@ def parquet_stream(spark: SparkSession, path: str, schema: StructType, files_per
     """New Parquet files under ``path`` as a stream, ``files_per_batch`` files per micro-batch."""
     return (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
             .parquet(stream_path(path)))
+
+
+def _committed(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hpath))
+
+
+def write_batch(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> None:
+    """Write one micro-batch's output folder exactly once.
+
+    A folder already committed (by an earlier attempt of the same batch) is
+    kept as it is; an uncommitted one, left by an attempt that failed while
+    writing, is replaced by this attempt's output.
+    """
+    if _committed(df.sparkSession, path):
+        return
+    writer = df.write.mode("overwrite")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from textlens.functions import text as tx
 from textlens.operators.corpus import stop_word_list
 from textlens.sources.tables import REVIEWS, read_table, table_path
-from textlens.streaming.sources import parquet_stream
+from textlens.streaming.sources import parquet_stream, write_batch
 from textlens.workspace import run_dir
 
 
@@ -29,7 +29,7 @@ def stream_term_counts(spark: SparkSession, source: str, stop_words: list[str],
     counts = tokens.groupBy("token").agg(F.count(F.lit(1)).alias("n"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").parquet(f"{updates}/batch_id={batch_id}")
+        write_batch(batch.withColumn("batch_id", F.lit(batch_id)), f"{updates}/batch_id={batch_id}")
 
     query = (counts.writeStream.outputMode("update").foreachBatch(handle)
              .option("checkpointLocation", f"{out_dir}/checkpoint").trigger(availableNow=True).start())
