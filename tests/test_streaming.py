@@ -5,6 +5,8 @@ from __future__ import annotations
 import os
 import tempfile
 
+import pandas as pd
+
 from pyspark.sql import functions as F
 
 from textlens.functions import text as tx
@@ -55,3 +57,23 @@ def test_term_count_stream_equals_batch(spark, data_dir):
     toks = read_table(spark, data_dir, "reviews").select(F.explode(tx.tokenize("review")).alias("token"))
     want = toks.where(~F.lower("token").isin(words)).groupBy("token").count().withColumnRenamed("count", "n")
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+
+
+def test_request_stream_drops_copies_across_batches(spark, data_dir):
+    reqs = read_table(spark, data_dir, "score_requests").dropDuplicates(["request_id"]).toPandas()
+    reqs["received_at"] = pd.to_datetime(reqs["received_at"]).dt.tz_localize("UTC")
+    opts = {"index": False, "coerce_timestamps": "us", "allow_truncated_timestamps": True}
+    inbox = tempfile.mkdtemp(prefix="textlens-requests-")
+    out = tempfile.mkdtemp(prefix="textlens-requests-out-")
+    half = len(reqs) // 2
+    reqs.iloc[:half].to_parquet(os.path.join(inbox, "a.parquet"), **opts)
+    weights = read_table(spark, data_dir, "term_weights")
+    first = stream_scoring.score_request_stream(spark, inbox, weights, out).count()
+    # The second file repeats three requests of the first one, as at-least-once delivery does.
+    pd.concat([reqs.iloc[half:], reqs.iloc[:3]]).to_parquet(os.path.join(inbox, "b.parquet"), **opts)
+    got = stream_scoring.score_request_stream(spark, inbox, weights, out)
+    keys = [(r.request_id, r.position) for r in got.collect()]
+    assert len(keys) == len(set(keys))
+    assert first < len(keys)
+    ids = {r.request_id for r in got.select("request_id").distinct().collect()}
+    assert ids <= set(reqs["request_id"])
