@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from textlens.llm import language_id, mixing, ngram_join, packing, token_counts, toxicity
+from textlens.llm import language_id, mixing, ngram_join, packing, personal_data, token_counts, toxicity
 from textlens.llm.tables import by_remainder, read
 
 
@@ -58,3 +58,13 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents linked by a Jaccard similarity of at least 0.9 of their 3-word shingles."""
     return ngram_join.near_duplicates(read(spark, data_dir, "documents"), words=3, percent=90)
+
+
+def documents_with_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data in each document: counts by kind, a digest of the places, and all spans to mask."""
+    found = personal_data.sanitise(read(spark, data_dir, "documents").select("doc_id", "text"))
+    kinds = F.transform("base_spans", lambda s: s["kind"])
+    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, kind))).cast("long").alias(f"n_{kind}")
+              for kind in personal_data.PATTERNS]
+    return found.select("doc_id", *counts, F.sha2(personal_data.listed("base_spans"), 256).alias("base_sha256"),
+                        personal_data.listed("spans").alias("spans"))
