@@ -12,7 +12,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from textlens.llm import language_id, mixing, ngram_join, packing, personal_data, token_counts, toxicity
+from textlens.llm import (collision_search, hamming_search, language_id, mixing, ngram_join, packing, personal_data,
+                          token_counts, toxicity)
 from textlens.llm.tables import by_remainder, read
 
 
@@ -68,3 +69,13 @@ def documents_with_personal_data(spark: SparkSession, data_dir: str) -> DataFram
               for kind in personal_data.PATTERNS]
     return found.select("doc_id", *counts, F.sha2(personal_data.listed("base_spans"), 256).alias("base_sha256"),
                         personal_data.listed("spans").alias("spans"))
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest embeddings by inner product of every twentieth one, among all others."""
+    return collision_search.nearest_by_inner_product(read(spark, data_dir, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def nearest_embedding_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 10 nearest binary codes of every hundredth embedding, among all others."""
+    return hamming_search.nearest_codes(read(spark, data_dir, "embeddings"), F.col("vec_id") % 100 == 0)
