@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textlens.llm import (collision_search, hamming_search, language_id, mixing, ngram_join, packing, personal_data,
-                          token_counts, toxicity)
+                          token_counts, toxicity, weak_quality)
 from textlens.llm.tables import by_remainder, read
 
 
@@ -79,3 +79,9 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 def nearest_embedding_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 10 nearest binary codes of every hundredth embedding, among all others."""
     return hamming_search.nearest_codes(read(spark, data_dir, "embeddings"), F.col("vec_id") % 100 == 0)
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality of each document, learned from heuristics over all documents."""
+    docs = read(spark, data_dir, "documents").select("doc_id", "text")
+    return weak_quality.score_quality(docs, weak_quality.fit_quality(docs))
