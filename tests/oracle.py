@@ -9,7 +9,7 @@ import duckdb
 import pandas as pd
 
 TABLES = ["reviews", "encoded_reviews", "word_index", "train_lines", "score_requests", "stop_words",
-          "term_weights"]
+          "term_weights", "documents", "labels"]
 
 
 def duckdb_frame(data_dir: str, sql: str) -> pd.DataFrame:

@@ -108,7 +108,7 @@ def test_one_shard_equals_plain_mini_batches(spark):
     net = networks.PooledEmbedding(vocab=80)
     learner = trainer.MiniBatchLearner(net, batch_size=16)
     fit = df.where(F.col("role") == "train")
-    w, _, _ = trainer.train(learner, fit, epochs=2, seed=3)
+    w, _, _ = trainer.train(learner, fit, epochs=2, seed=3, shards=1)
     pdf = fit.toPandas().sort_values("seq_id").reset_index(drop=True)
     ref = learner.init(np.random.default_rng(3))
     state = learner.init_state(ref)
@@ -124,8 +124,8 @@ def test_trainer_learns_and_is_repeatable(spark):
     learner = trainer.MiniBatchLearner(networks.PooledEmbedding(vocab=80), batch_size=16,
                                        optimizer=networks.Adam(rate=0.01))
     fit = df.where(F.col("role") == "train")
-    w1, hist, _ = trainer.train(learner, fit, df, epochs=15, seed=11, rows_per_shard=150)
-    w2, _, _ = trainer.train(learner, fit.repartition(5), df, epochs=15, seed=11, rows_per_shard=150)
+    w1, hist, _ = trainer.train(learner, fit, df, epochs=15, seed=11, shards=2)
+    w2, _, _ = trainer.train(learner, fit.repartition(5), df, epochs=15, seed=11, shards=2)
     assert hist[-1]["val_acc"] >= 0.95
     for k in w1:
         assert np.allclose(w1[k], w2[k])

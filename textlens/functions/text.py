@@ -85,7 +85,7 @@ def word_tokenize(text: Column | str) -> Column:
     ``do, n't, go, ',', it, 's, well-made, '.'``.
     """
     lowered = F.lower(_col(text))
-    spaced = F.regexp_replace(lowered, f"({CLITIC})([^\\p{{L}}\\p{{N}}_]|$)", " $1 $2")
+    spaced = F.regexp_replace(lowered, f"({CLITIC})(?=[^\\p{{L}}\\p{{N}}_]|$)", " $1 ")
     pattern = (
         f"{CLITIC} |{WORD_CHAR}+(?:[-.]{WORD_CHAR}+)*|[^ \\t\\n\\r\\f\\x0B\\p{{Z}}]"
     )

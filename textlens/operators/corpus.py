@@ -89,13 +89,10 @@ def assign_row_index(
     """
     parts = list(partition_cols)
     n = df.count()
-    buckets = max(1, math.ceil(n / rows_per_bucket))
-    if buckets == 1:
-        w = Window.partitionBy(*parts).orderBy(order_col) if parts else Window.orderBy(order_col)
-        return df.withColumn(out, F.row_number().over(w) - 1)
+    buckets = max(2, math.ceil(n / rows_per_bucket))
     probs = [i / buckets for i in range(1, buckets)]
     edges = sorted(set(df.approxQuantile(order_col, probs, 1.0 / (4 * buckets))))
-    splits = [-math.inf] + [float(e) for e in edges] + [math.inf]
+    splits = [-math.inf] + [float(e) for e in edges or [0.0]] + [math.inf]
     bucket_col = "_range_bucket"
     bucketed = Bucketizer(
         splits=splits, inputCol="_order_value", outputCol=bucket_col
@@ -111,11 +108,26 @@ def assign_row_index(
     return numbered.withColumn(out, F.col("_offset") + rn - 1).drop("_offset", bucket_col)
 
 
+def _split_at(df: DataFrame, order_col: str, position: int, before: str, after: str) -> DataFrame:
+    """Role by key: ``before`` for the first ``position`` rows in key order, ``after`` for the rest.
+
+    Only keys are numbered, to find the one at the cut; the rows themselves stay where they are.
+    """
+    at_cut = assign_row_index(df.select(order_col), order_col, out="_pos").where(F.col("_pos") == position).first()
+    if at_cut is None:
+        return df.withColumn("role", F.lit(before))
+    return df.withColumn("role", F.when(F.col(order_col) < at_cut[0], before).otherwise(after))
+
+
+def attach_labels(docs: DataFrame, labels: DataFrame, key: str, label: str) -> DataFrame:
+    """``id, text, label`` of the documents that have a row in the label table, whatever the label."""
+    return docs.select(key, "text").join(labels.select(key, label), key).select(
+        F.col(key).alias("id"), "text", F.col(label).alias("label"))
+
+
 def holdout_head(train: DataFrame, order_col: str, n: int = 10_000) -> DataFrame:
     """Role ``validation`` for the first ``n`` rows in key order, ``train`` for the rest."""
-    indexed = assign_row_index(train, order_col, out="_pos")
-    role = F.when(F.col("_pos") < n, "validation").otherwise("train")
-    return indexed.withColumn("role", role).drop("_pos")
+    return _split_at(train, order_col, n, before="validation", after="train")
 
 
 def holdout_tail(train: DataFrame, order_col: str, fraction: float = 0.4) -> DataFrame:
@@ -123,6 +135,4 @@ def holdout_tail(train: DataFrame, order_col: str, fraction: float = 0.4) -> Dat
     total = train.count()
     # Exact arithmetic, so that e.g. 10 rows at 0.4 cut at 6, not at a rounded 5.
     cut = math.floor(total * (1 - Fraction(repr(fraction))))
-    indexed = assign_row_index(train, order_col, out="_pos")
-    role = F.when(F.col("_pos") >= cut, "validation").otherwise("train")
-    return indexed.withColumn("role", role).drop("_pos")
+    return _split_at(train, order_col, cut, before="train", after="validation")

@@ -151,7 +151,7 @@ def fit_normalized_tfidf(train: DataFrame, words: Sequence[str], max_features: i
     n_docs = train.count()
     idf_plus_one = [math.log((n_docs + 1) / (r.df + 1)) + 1 for r in vocab_rows]
     side = spark.createDataFrame(
-        [(r.token, r.position, r.n, r.df, idf_plus_one[i] - 1) for i, r in enumerate(vocab_rows)],
+        [(r.token, r.position, r.n, r.df, idf_plus_one[i]) for i, r in enumerate(vocab_rows)],
         "token string, position int, n bigint, df bigint, idf double",
     )
     stages = list(term_model.stages) + [

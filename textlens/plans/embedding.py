@@ -7,7 +7,6 @@ runs on the sharded trainer; scoring broadcasts the weights to the tasks.
 
 from __future__ import annotations
 
-import math
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,28 +24,29 @@ SETTINGS = {
 }
 
 
-def head_holdout_size(train_rows: int, n: int = 10_000) -> int:
-    """The head holdout: ``n`` rows, or 40% of the training rows when ``n`` would take them all."""
-    return n if n < train_rows else math.floor(0.4 * train_rows)
+# Rows that validate the convolutional network. Large corpora hold out 10,000; pass that for them.
+HEAD_HOLDOUT = 50
 
 
-def padded_inputs(spark: SparkSession, data_dir: str, variant: str) -> DataFrame:
+def padded_inputs(spark: SparkSession, data_dir: str, variant: str, head_holdout: int = HEAD_HOLDOUT) -> DataFrame:
+    """The padded rows of one variant; fails when the head holdout leaves no row to train on."""
     encoded = read_table(spark, data_dir, "encoded_reviews")
-    train_rows = encoded.where(F.col("split") == "train").count()
-    sets = padded_sets(encoded, head_holdout=head_holdout_size(train_rows))
+    if variant == "head250" and encoded.where(F.col("split") == "train").count() <= head_holdout:
+        raise ValueError(f"a holdout of {head_holdout} rows leaves no row to train on")
+    sets = padded_sets(encoded, head_holdout=head_holdout)
     return sets.where(F.col("variant") == variant).select("seq_id", "role", "ids", "label")
 
 
 def fit_network(spark: SparkSession, data_dir: str, name: str, seed: int = 7, epochs: int | None = None,
-                rows_per_shard: int = 50_000):
+                shards: int = 4, head_holdout: int = HEAD_HOLDOUT):
     """Train one network; returns (learner, weights, history DataFrame, padded inputs)."""
     cfg = SETTINGS[name]
-    rows = padded_inputs(spark, data_dir, cfg["variant"]).persist()
+    rows = padded_inputs(spark, data_dir, cfg["variant"], head_holdout).persist()
     learner = trainer.MiniBatchLearner(networks.NETWORKS[name](), batch_size=cfg["batch"])
     fit_rows = rows.where(F.col("role") == "train")
     eval_rows = rows.where(F.col("role").isin("train", "validation"))
     w, history, _ = trainer.train(learner, fit_rows, eval_rows, epochs=epochs or cfg["epochs"], seed=seed,
-                                  rows_per_shard=rows_per_shard)
+                                  shards=shards)
     hist = spark.createDataFrame([(h["epoch"], h.get("loss"), h.get("acc"), h.get("val_loss"), h.get("val_acc"))
                                   for h in history],
                                  "epoch int, loss double, acc double, val_loss double, val_acc double")
@@ -91,12 +91,13 @@ def training_history(spark: SparkSession, data_dir: str, name: str = "pooled") -
     return spark.read.parquet(out)
 
 
-def _job(spark: SparkSession, data_dir: str, names, out_dir: str | None, label: str) -> DataFrame:
+def _job(spark: SparkSession, data_dir: str, names, out_dir: str | None, label: str, shards: int = 4,
+         head_holdout: int = HEAD_HOLDOUT) -> DataFrame:
     out = out_dir or run_dir(spark, label)
     for name in names:
-        learner, w, hist, rows = fit_network(spark, data_dir, name)
+        learner, w, hist, rows = fit_network(spark, data_dir, name, shards=shards, head_holdout=head_holdout)
         hist.write.parquet(f"{out}/{name}/history")
-        trainer.save_weights(spark, w, f"{out}/{name}/model", {"network": name, **SETTINGS[name]})
+        trainer.save_weights(spark, w, f"{out}/{name}/model", {"network": name, "shards": shards, **SETTINGS[name]})
         scored = _test_scores(learner, w, rows).withColumn("model", F.lit(name))
         scored.write.parquet(f"{out}/{name}/predictions")
         preds = spark.read.parquet(f"{out}/{name}/predictions").withColumn("split", F.lit("test"))
@@ -112,9 +113,10 @@ def _job(spark: SparkSession, data_dir: str, names, out_dir: str | None, label:
     return result
 
 
-def conv_embedding_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def conv_embedding_job(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                       head_holdout: int = HEAD_HOLDOUT) -> DataFrame:
     """Train and save the convolutional network with a head holdout; score test sequences."""
-    return _job(spark, data_dir, ["conv"], out_dir, "conv-embedding-job").select(
+    return _job(spark, data_dir, ["conv"], out_dir, "conv-embedding-job", head_holdout=head_holdout).select(
         "seq_id", "label", "probability", "prediction")
 
 

@@ -14,6 +14,7 @@ from textlens.functions import text as tx
 from textlens.operators import corpus as corpus_ops
 from textlens.operators import sketches, terms
 from textlens.plans.common import exploded_review_tokens, reviews, stop_words
+from textlens.sources.tables import table_path
 from textlens.workspace import run_dir
 
 # Token, label and stop-word rules shared by the SQL statements below.
@@ -363,10 +364,9 @@ SELECT word, n, n / (SELECT max(n) FROM top) AS weight FROM top
 
 
 def _review_cloud_words(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per review, the word-cloud words of its kept tokens, in order."""
-    words = stop_words(spark, data_dir)
-    kept = tx.remove_stop_words(tx.tokenize("review"), words)
-    return reviews(spark, data_dir).select(F.flatten(F.transform(kept, tx.cloud_words)).alias("words"))
+    """Per review, its word-cloud words in order, stop words included, so that neighbours stay neighbours."""
+    return reviews(spark, data_dir).select(
+        F.flatten(F.transform(tx.tokenize("review"), tx.cloud_words)).alias("words"))
 
 
 def collocations(spark: SparkSession, data_dir: str, threshold: float = 30.0) -> DataFrame:
@@ -374,6 +374,35 @@ def collocations(spark: SparkSession, data_dir: str, threshold: float = 30.0) ->
     return terms.collocations(_review_cloud_words(spark, data_dir), stop_words(spark, data_dir), threshold)
 
 
+def review_length_by_movie(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reviews and their lengths in tokens per title, to find the titles that skew a job."""
+    lengths = reviews(spark, data_dir).select("movie_id", F.size(tx.tokenize("review")).cast("long").alias("length"))
+    total = lengths.count()
+    return lengths.groupBy("movie_id").agg(
+        F.count("*").alias("reviews"), (F.count("*") / F.lit(float(total))).alias("share"),
+        F.sum("length").alias("total_tokens"), F.avg("length").alias("mean_tokens"),
+        F.median("length").alias("median_tokens"), F.max("length").alias("max_tokens"))
+
+
+REVIEW_LENGTH_BY_MOVIE_SQL = f"""
+WITH l AS (SELECT movie_id, coalesce(len({TOKENS_SQL}), 0) AS length FROM reviews)
+SELECT movie_id, count(*) AS reviews, count(*) / (SELECT count(*) FROM l) AS share, sum(length) AS total_tokens,
+       avg(length) AS mean_tokens, median(length) AS median_tokens, max(length) AS max_tokens
+FROM l GROUP BY movie_id
+"""
+
+
+def labelled_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents with the quality label that a separate table holds for them."""
+    docs, labels = (spark.read.parquet(table_path(data_dir, t)) for t in ("documents", "labels"))
+    return corpus_ops.attach_labels(docs, labels, "doc_id", "quality")
+
+
+LABELLED_DOCUMENTS_SQL = """
+SELECT doc_id AS id, text, quality AS label FROM documents JOIN labels USING (doc_id)
+"""
+
+
 # ---------------------------------------------------------------- sketches
 
 def approx_distinct_terms(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -42,7 +42,7 @@ def _read_sink(spark: SparkSession, root: str, schema: str) -> DataFrame:
 
 
 def score_review_stream(spark: SparkSession, source: str, stop_words: list[str], weights: DataFrame,
-                        intercept: float, out_dir: str, files_per_batch: int = 1) -> DataFrame:
+                        intercept: float, out_dir: str, files_per_batch: int | None = None) -> DataFrame:
     """Score reviews as their files arrive with a term-weight model; append to ``out_dir/results``.
 
     Rows are independent, so any batching gives the batch result. Rerunning
@@ -79,7 +79,7 @@ def _vector_weights(term_weights: DataFrame, model: str) -> tuple[list[float], f
 
 
 def score_request_stream(spark: SparkSession, source: str, term_weights: DataFrame, out_dir: str,
-                         files_per_batch: int = 1) -> DataFrame:
+                         files_per_batch: int | None = None) -> DataFrame:
     """Score logged requests as a stream; answer each, quarantine bad ones, resume on restart.
 
     Per micro-batch: copies of a request (same ``request_id``) within the

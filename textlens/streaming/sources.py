@@ -16,10 +16,12 @@ def stream_path(path: str) -> str:
     return path
 
 
-def parquet_stream(spark: SparkSession, path: str, schema: StructType, files_per_batch: int = 1) -> DataFrame:
-    """New Parquet files under ``path`` as a stream, ``files_per_batch`` files per micro-batch."""
-    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-            .parquet(stream_path(path)))
+def parquet_stream(spark: SparkSession, path: str, schema: StructType, files_per_batch: int | None = None) -> DataFrame:
+    """New Parquet files under ``path`` as a stream, at most ``files_per_batch`` files per micro-batch if given."""
+    reader = spark.readStream.schema(schema)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(stream_path(path))
 
 
 def _committed(spark: SparkSession, path: str) -> bool:

@@ -13,7 +13,7 @@ from textlens.workspace import run_dir
 
 
 def stream_term_counts(spark: SparkSession, source: str, stop_words: list[str], out_dir: str,
-                       files_per_batch: int = 1) -> DataFrame:
+                       files_per_batch: int | None = None) -> DataFrame:
     """Keep kept-token counts current as review files arrive.
 
     The counts live in the streaming state store (checkpointed, so they
