@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
+from textlens.llm.tables import written
+
 WORD = r"[^\x20\x09-\x0D]+"
 HASH_BUCKETS = 1024
 SEEDS = 8
@@ -66,9 +68,9 @@ def mix_sources(docs: DataFrame, weights: list[float], max_repeats: int = 3, see
     kept = docs.drop("size", "source_size", "target", "copies")
     sized = kept.withColumn("size", word_count("text"))
     seeds = F.explode(F.array(*[F.lit(seed + i) for i in range(SEEDS)]))
-    by_bucket = (sized.select("source", "size", "doc_id", seeds.alias("_seed"))
-                 .groupBy("source", "_seed", _bucket(F.col("_seed")).alias("_bucket"))
-                 .agg(F.sum("size").alias("bucket_size")))
+    by_bucket = written(sized.select("source", "size", "doc_id", seeds.alias("_seed"))
+                        .groupBy("source", "_seed", _bucket(F.col("_seed")).alias("_bucket"))
+                        .agg(F.sum("size").alias("bucket_size")), "source-sizes")
     totals = (by_bucket.filter(F.col("_seed") == seed).groupBy("source")
               .agg(F.sum("bucket_size").alias("source_size")))
     targets = _targets(totals, weights, max_repeats)
