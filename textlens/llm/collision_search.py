@@ -15,7 +15,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from textlens.llm.vector_blocks import nearest_rows, ranges
+from textlens.llm.vector_blocks import nearest_rows
 
 # Share of a normal distribution within one standard deviation.
 WITHIN_ONE = 0.683
@@ -43,8 +43,6 @@ def search_block(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, ve
     projected = level @ axes
     order = np.argsort(projected, axis=0).T.copy()
     arrays = np.take_along_axis(projected.T, order, axis=1)
-    offsets = np.arange(width) * len(ids)
-    flat_order = order.ravel()
     threshold = max(1, int(WITHIN_ONE * width - 2 * np.sqrt(0.1 * width)))
 
     found = []
@@ -60,14 +58,14 @@ def search_block(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, ve
             half = radius / np.sqrt(width)
             to_left = np.array([np.searchsorted(a, c - half) for a, c in zip(arrays, centre)])
             to_right = np.array([np.searchsorted(a, c + half, side="right") for a, c in zip(arrays, centre)])
-            first = np.concatenate([to_left, right]) + np.tile(offsets, 2)
-            lengths = np.concatenate([left - to_left, to_right - right])
-            count += np.bincount(flat_order[ranges(first, lengths)], minlength=len(ids))
+            entered = [o[a:b] for o, a, b in zip(order, to_left, left)] + [o[a:b] for o, a, b in
+                                                                           zip(order, right, to_right)]
+            count += np.bincount(np.concatenate(entered), minlength=len(ids))
             left, right = to_left, to_right
             fresh = np.flatnonzero((count >= threshold) & ~verified)
             verified[fresh] = True
             near = np.concatenate([near, fresh])
-            scores = np.concatenate([scores, (vectors[fresh] * query).sum(axis=1)])
+            scores = np.concatenate([scores, np.einsum("ij,j->i", vectors[fresh], query)])
             if len(near) > k:
                 best = np.lexsort((ids[near], -scores))[:k]
                 near, scores = near[best], scores[best]
