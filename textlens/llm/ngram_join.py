@@ -122,6 +122,24 @@ def _candidates(sets: DataFrame) -> DataFrame:
                                 .select(F.col("set_id").alias("a"), F.col("head").alias("b")))
 
 
+def _row_blocks(members: DataFrame) -> DataFrame:
+    """The members with their component's number of n-grams (total) and a row block of about BLOCK_NGRAMS.
+
+    Blocks follow the set size. Only sums over narrow ranges of sizes, at most
+    some thousand a component, are put in order; a hash deals the sets of one
+    range over its blocks, so a large component never sits in one task.
+    """
+    members = members.withColumn("sizes", F.floor(64 * F.log2("n")))
+    component = Window.partitionBy("component")
+    ranges = (members.groupBy("component", "sizes").agg(F.sum("n").alias("weight"))
+              .withColumn("total", F.sum("weight").over(component))
+              .withColumn("end", F.sum("weight").over(component.orderBy("sizes"))))
+    share = F.pmod(F.xxhash64("set_id"), F.lit(1 << 20)) / (1 << 20)
+    place = F.col("end") - F.col("weight") * (1 - share)
+    return (members.join(ranges, ["component", "sizes"])
+            .select("component", "set_id", "doc_id", "n", "total", F.floor(place / BLOCK_NGRAMS).alias("block")))
+
+
 def _block_pairs(members: DataFrame, percent: int) -> DataFrame:
     """Deal the members of each component into products of row blocks that can hold links.
 
@@ -130,14 +148,13 @@ def _block_pairs(members: DataFrame, percent: int) -> DataFrame:
     """
     total = members.agg(F.sum("n")).first()[0] or 0
     shared_jobs = total // BLOCK_NGRAMS + 1
-    by_size = Window.partitionBy("component").orderBy("n", "set_id")
-    members = members.withColumn("block", F.floor((F.sum("n").over(by_size) - 1) / BLOCK_NGRAMS))
-    blocks = members.groupBy("component", "block").agg(F.min("n").alias("least"), F.max("n").alias("most"))
+    members = _row_blocks(members)
+    blocks = (members.groupBy("component", "block", "total")
+              .agg(F.min("n").alias("least"), F.max("n").alias("most")))
     other = blocks.select("component", F.col("block").alias("to_block"), F.col("least").alias("to_least"))
     pairs = (blocks.join(other, "component")
              .filter((F.col("block") <= F.col("to_block")) & (percent * F.col("to_least") <= 100 * F.col("most"))))
-    several = F.max("to_block").over(Window.partitionBy("component")) > 0
-    job = F.when(several, F.xxhash64("component", "block", "to_block")).otherwise(
+    job = F.when(F.col("total") > BLOCK_NGRAMS, F.xxhash64("component", "block", "to_block")).otherwise(
         F.pmod(F.xxhash64("component"), F.lit(shared_jobs)))
     sides = (pairs.withColumn("job", job).select("component", "job", F.col("block").alias("from_block"), "to_block")
              .withColumn("block", F.explode(F.array_distinct(F.array("from_block", "to_block")))))
