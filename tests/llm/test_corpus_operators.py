@@ -65,6 +65,21 @@ def test_row_blocks_lose_no_link(spark, monkeypatch):
     assert sorted(map(tuple, ngram_join.near_duplicates(docs, 3, 90).collect())) == brute_components(rows, 3, 90)
 
 
+def test_short_linked_sets_agree_in_a_column_group():
+    rng = np.random.default_rng(3)
+    for size in [5, 6, 9, 10, 11, 20, 45] * 100:
+        whole = np.sort(rng.integers(0, 2**63, size).astype(np.uint64))
+        part = np.delete(whole, rng.choice(size, size // 5, replace=False))
+        hashes = [ngram_join.column_group_hashes(s, percent=80) for s in (whole, part)]
+        assert len(np.intersect1d(*hashes))
+
+
+def test_a_group_over_many_partitions_stays_whole(spark):
+    sets = spark.range(5000).selectExpr("id as set_id", "array(7L, 100 + id) as groups").repartition(8)
+    found = ngram_join._candidates(sets)
+    assert found.count() == 5000 and found.select("component").distinct().count() == 1
+
+
 def test_components_of_a_chain_and_a_star(spark):
     edges = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 150)] + [(7, 7), (3, 2)]
     found = connected_components(spark.createDataFrame(edges, "a long, b long")).collect()

@@ -32,9 +32,11 @@ from textlens.llm.components import connected_components
 from textlens.llm.grams import mixed, shingle_set
 from textlens.llm.tables import written
 
-# First set size of each size class: classes grow by about half.
-SIZE_CLASSES = np.unique(np.ceil(1.5 ** np.arange(60)).astype(np.int64))
-BLOCK_NGRAMS = 500_000
+# First set size of each size class: classes grow by about a quarter.
+SIZE_CLASSES = np.unique(np.ceil(1.25 ** np.arange(120)).astype(np.int64))
+# Sets with fewer column groups than this are dealt into them several times.
+LEAST_GROUPS = 32
+BLOCK_NGRAMS = 2_000_000
 
 
 def set_id(ngrams: np.ndarray) -> int:
@@ -46,21 +48,25 @@ def column_group_hashes(ngrams: np.ndarray, percent: int) -> np.ndarray:
     """One hash per non-empty column group, for each size class in which the set can find a partner.
 
     A pair is sought in the size class of its larger set, so a set also takes
-    part in the next class if that class holds sets it can be linked with.
+    part in the next classes as long as they hold sets it can be linked with.
+    The group in which a pair agrees can be empty where groups are few; such
+    sets are dealt again with other hashes until that is as unlikely as a
+    clash of hashes.
     """
     size = len(ngrams)
-    own = int(np.searchsorted(SIZE_CLASSES, size, side="right")) - 1
+    size_class = int(np.searchsorted(SIZE_CLASSES, size, side="right")) - 1
     out = []
-    for size_class in (own, own + 1):
-        if size_class > own and 100 * size < percent * SIZE_CLASSES[size_class]:
-            break
+    while not out or 100 * size >= percent * SIZE_CLASSES[size_class]:
         largest = int(SIZE_CLASSES[size_class + 1]) - 1
         groups = (100 - percent) * 2 * largest // (100 + percent) + 1
-        group = (ngrams % np.uint64(groups)).astype(np.int64)
-        order = np.argsort(group, kind="stable")
-        starts = np.flatnonzero(np.diff(group[order], prepend=-1))
-        name = group[order][starts] * len(SIZE_CLASSES) + size_class
-        out.append(mixed(np.add.reduceat(mixed(ngrams[order]), starts) + mixed(name.astype(np.uint64))))
+        for deal in range(-(-LEAST_GROUPS // groups) if groups > 1 else 1):
+            dealt = mixed(ngrams + np.uint64(deal)) if deal else ngrams
+            group = (dealt % np.uint64(groups)).astype(np.int64)
+            order = np.argsort(group, kind="stable")
+            starts = np.flatnonzero(np.diff(group[order], prepend=-1))
+            name = (group[order][starts] * len(SIZE_CLASSES) + size_class) * LEAST_GROUPS + deal
+            out.append(mixed(np.add.reduceat(mixed(ngrams[order]), starts) + mixed(name.astype(np.uint64))))
+        size_class += 1
     return np.concatenate(out).astype(np.int64)
 
 
@@ -113,13 +119,42 @@ def _ngram_sets(docs: DataFrame, words: int, percent: int) -> DataFrame:
         sets, "doc_id long, n_shingles long, set_id long, groups array<long>")
 
 
+def _links_to_heads(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Links (a, b) from the sets of each column group to its first one, for rows ordered by group.
+
+    The first and last group of a partition can go on in others: their heads
+    are returned as well, as border rows.
+    """
+    last_group = head = None
+    for batch in batches:
+        if batch.empty:
+            continue
+        groups, sets = batch["group"].to_numpy(), batch["set_id"].to_numpy()
+        starts = np.flatnonzero(np.concatenate([[True], groups[1:] != groups[:-1]]))
+        heads = sets[starts]
+        if last_group is None:
+            yield pd.DataFrame({"group": groups[:1], "a": sets[:1], "b": sets[:1], "border": True})
+        elif groups[0] == last_group:
+            heads[0] = head
+        last_group, head = groups[-1], heads[-1]
+        links = pd.DataFrame({"group": groups, "a": sets, "b": np.repeat(heads, np.diff(starts, append=len(sets))),
+                              "border": False})
+        yield links[links["a"] != links["b"]]
+    if last_group is not None:
+        yield pd.DataFrame({"group": [last_group], "a": [head], "b": [head], "border": [True]})
+
+
 def _candidates(sets: DataFrame) -> DataFrame:
-    """Sets (node) by component of the links between sets that agree in a column group."""
-    groups = sets.select("set_id", F.explode("groups").alias("group"))
-    shared = (groups.groupBy("group").agg(F.min("set_id").alias("head"), F.max("set_id").alias("last"))
-              .filter("head < last").select("group", "head"))
-    return connected_components(groups.join(shared, "group")
-                                .select(F.col("set_id").alias("a"), F.col("head").alias("b")))
+    """Sets (node) by component of the links between sets that agree in a column group.
+
+    Ranges of both columns split a group that very many sets share.
+    """
+    links = written(sets.select(F.explode("groups").alias("group"), "set_id")
+                    .repartitionByRange("group", "set_id").sortWithinPartitions("group", "set_id")
+                    .mapInPandas(_links_to_heads, "group long, a long, b long, border boolean"), "ngram-links")
+    borders = links.filter("border")
+    across = borders.join(borders.groupBy("group").agg(F.min("a").alias("head")), "group").select("a", "head")
+    return connected_components(links.filter("not border").select("a", "b").union(across))
 
 
 def _row_blocks(members: DataFrame) -> DataFrame:
