@@ -157,13 +157,13 @@ SELECT token, count(*) AS n FROM (SELECT unnest({TOKENS_SQL}) AS token FROM revi
 """
 
 
-def _kept_tokens(spark: SparkSession, data_dir: str, keep=()) -> DataFrame:
+def kept_token_rows(spark: SparkSession, data_dir: str, keep=()) -> DataFrame:
     return terms.drop_stop_tokens(exploded_review_tokens(spark, data_dir, keep=keep), stop_words(spark, data_dir))
 
 
 def filtered_term_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Occurrences of every token over all reviews after stop-word removal."""
-    return terms.term_counts(_kept_tokens(spark, data_dir))
+    return terms.term_counts(kept_token_rows(spark, data_dir))
 
 
 FILTERED_TERM_COUNTS_SQL = f"SELECT token, count(*) AS n FROM ({KEPT_TOKENS_SQL}) GROUP BY token"
@@ -171,7 +171,7 @@ FILTERED_TERM_COUNTS_SQL = f"SELECT token, count(*) AS n FROM ({KEPT_TOKENS_SQL}
 
 def class_term_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Kept-token occurrences within each class, in one aggregation."""
-    kept = _kept_tokens(spark, data_dir, keep=("label",)).where(F.col("label").isNotNull())
+    kept = kept_token_rows(spark, data_dir, keep=("label",)).where(F.col("label").isNotNull())
     return terms.term_counts(kept, by=("label",))
 
 
@@ -277,7 +277,7 @@ def approx_length_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _scoped_filtered_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """``scope, token, n`` for scope 'all' and the two classes, in one aggregation."""
-    kept = _kept_tokens(spark, data_dir, keep=("label",))
+    kept = kept_token_rows(spark, data_dir, keep=("label",))
     scopes = F.array(F.lit("all"), F.col("label").cast("string"))
     scoped = kept.select(F.explode(F.filter(scopes, lambda s: s.isNotNull())).alias("scope"), "token")
     return scoped.groupBy("scope", "token").agg(F.count(F.lit(1)).alias("n"))
@@ -407,12 +407,12 @@ SELECT doc_id AS id, text, quality AS label FROM documents JOIN labels USING (do
 
 def approx_distinct_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct kept tokens overall and per class (HyperLogLog++)."""
-    return terms.approx_distinct_terms(_kept_tokens(spark, data_dir, keep=("label",)))
+    return terms.approx_distinct_terms(kept_token_rows(spark, data_dir, keep=("label",)))
 
 
 def heavy_hitter_terms(spark: SparkSession, data_dir: str, k: int = 25) -> DataFrame:
     """The ``k`` commonest kept tokens from mergeable bounded-memory summaries."""
-    return sketches.heavy_hitters(_kept_tokens(spark, data_dir), k)
+    return sketches.heavy_hitters(kept_token_rows(spark, data_dir), k)
 
 
 # ---------------------------------------------------------------- profile job
