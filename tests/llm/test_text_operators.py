@@ -120,6 +120,15 @@ def test_words_that_reveal_an_entity_are_masked(spark):
     assert masked[10] == texts[10]
 
 
+def test_a_value_that_occurs_once_is_protected(spark):
+    # Invented: a name beside an address, both seen once, among everyday words.
+    texts = ["please write again to Zorgon at zz@mail.test soon"] + ["please write again to someone at work soon"] * 60
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    masked = {r.doc_id: r.masked_text for r in personal_data.sanitise(docs).collect()}
+    assert "Zorgon" not in masked[0] and masked[0].startswith("please write again to") and masked[0].endswith("soon")
+    assert masked[1] == texts[1]
+
+
 def test_languages_of_held_out_documents(spark, data_dir, odd_docs):
     docs = read(spark, data_dir, "documents")
     held_out = by_remainder("doc_id", 3) == 1

@@ -5,7 +5,7 @@ cards and phone numbers. Each distinct value is a protected entity. Words that
 stand near an entity are weighed by information theory: with
 
     disclosure = PMI(word, entity) / IC(entity)
-               = ln(P(word | entity) / P(word)) / -ln(P(entity)),
+               = ln(P(entity | word) / P(entity)) / -ln(P(entity)),
 
 the share of the entity's information that the word alone reveals. Words that
 reveal enough are generalised to a placeholder, and those that reveal nearly
@@ -110,24 +110,24 @@ def _nearby_terms(found: DataFrame, reach: int) -> DataFrame:
             .select("_key", "entity", "context", "t.*"))
 
 
-def revealing_terms(docs: DataFrame, nearby: DataFrame, min_contexts: int, min_disclosure: float) -> DataFrame:
+def revealing_terms(docs: DataFrame, nearby: DataFrame, min_disclosure: float) -> DataFrame:
     """Entity, term and disclosure of the pairs that reach ``min_disclosure``.
 
-    A word must stand near the entity in ``min_contexts`` different contexts;
-    copies of a text repeat a context and so are no evidence. Word frequencies
-    are counted over all documents.
+    Probabilities are shares of documents. Most values occur once, so a single
+    context counts as well, with less weight: P(entity | word) is multiplied by
+    c / (c + 1) for c different contexts of the pair. Copies of a text repeat a
+    context and so are no further evidence.
     """
-    contexts = nearby.groupBy("entity").agg(F.count_distinct("context").alias("n_entity"))
-    pairs = (nearby.groupBy("entity", "term").agg(F.count_distinct("context").alias("n_pair"))
-             .filter(F.col("n_pair") >= min_contexts))
+    entities = nearby.groupBy("entity").agg(F.count_distinct("_key").alias("n_entity"))
+    pairs = nearby.groupBy("entity", "term").agg(F.count_distinct("_key").alias("n_pair"),
+                                                 F.count_distinct("context").alias("contexts"))
     words = F.array_distinct(F.split(F.lower("text"), WORD_BREAK))
     frequency = docs.select(F.explode(words).alias("term")).groupBy("term").agg(F.count("*").alias("n_term"))
-    total = docs.count()
-    pmi = F.log(F.col("n_pair") / F.col("n_entity") * F.lit(float(total)) / F.col("n_term"))
-    content = F.log(F.greatest(F.lit(float(total)) / F.col("n_entity"), F.lit(2.0)))
-    return (pairs.join(contexts, "entity").join(frequency, "term")
-            .withColumn("disclosure", pmi / content).filter(F.col("disclosure") >= min_disclosure)
-            .select("entity", "term", "disclosure"))
+    rarity = F.lit(float(docs.count())) / F.col("n_entity")
+    given_word = F.col("contexts") / (F.col("contexts") + 1) * F.col("n_pair") / F.col("n_term")
+    return (pairs.join(entities, "entity").join(frequency, "term")
+            .withColumn("disclosure", F.log(given_word * rarity) / F.log(F.greatest(rarity, F.lit(2.0))))
+            .filter(F.col("disclosure") >= min_disclosure).select("entity", "term", "disclosure"))
 
 
 def _masked(text: Column, spans: Column) -> Column:
@@ -150,7 +150,7 @@ def _places(kind: str) -> Column:
                                                 s["end"].alias("end")))
 
 
-def sanitise(docs: DataFrame, reach: int = 60, min_contexts: int = 3, min_disclosure: float = 0.5,
+def sanitise(docs: DataFrame, reach: int = 60, min_disclosure: float = 0.5,
              remove_from: float = 0.8) -> DataFrame:
     """Add base_spans, spans (array of kind, start, end) and masked_text; all input columns stay.
 
@@ -164,7 +164,7 @@ def sanitise(docs: DataFrame, reach: int = 60, min_contexts: int = 3, min_disclo
     keyed = docs.withColumn("_key", F.xxhash64("doc_id", "text"))
     found = find_personal_data(keyed)
     nearby = written(_nearby_terms(found, reach), "terms-near-personal-data")
-    revealing = revealing_terms(docs, nearby, min_contexts, min_disclosure)
+    revealing = revealing_terms(docs, nearby, min_disclosure)
     kind = F.when(F.col("disclosure") >= remove_from, "removed").otherwise("term")
     terms = written(nearby.join(revealing, ["entity", "term"])
                     .groupBy("_key", "start", "end").agg(F.max("disclosure").alias("disclosure"))
