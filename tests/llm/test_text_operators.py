@@ -129,6 +129,17 @@ def test_a_value_that_occurs_once_is_protected(spark):
     assert masked[1] == texts[1]
 
 
+def test_revealing_words_are_masked_in_the_whole_text(spark):
+    # Invented: a long letter that opens with the name standing beside the address at its end.
+    everyday = "please write again to someone at work soon "
+    texts = ["Zorgon Ugo says " + everyday * 20 + "to zorgon at zz@mail.test Ugo"] + ["says " + everyday] * 60
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    masked = {r.doc_id: r.masked_text for r in personal_data.sanitise(docs).collect()}
+    assert not re.search("zorgon|ugo", masked[0], re.IGNORECASE)
+    assert "says " + everyday * 20 + "to " in masked[0] and "[EMAIL]" in masked[0]
+    assert masked[1] == texts[1]
+
+
 def test_languages_of_held_out_documents(spark, data_dir, odd_docs):
     docs = read(spark, data_dir, "documents")
     held_out = by_remainder("doc_id", 3) == 1

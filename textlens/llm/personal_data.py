@@ -32,18 +32,19 @@ PATTERNS = {
     # \+[0-9][\x20().0-9-]+[0-9]
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
-TERM = r"(?<=\P{L})\p{L}{4,}+(?=\P{L})"
-WORD_BREAK = r"\P{L}+"
+WORD = r"\p{L}++"
+WHOLE_WORD = r"(?<=\P{L})\p{L}++(?=\P{L})"
 PLACEHOLDERS = {"email": "[EMAIL]", "ip": "[IP]", "card": "[CARD]", "phone": "[PHONE]", "term": "[TERM]",
                 "removed": ""}
 
 
-def located(text: Column, pattern: str) -> Column:
+def located(text: Column, pattern: Column | str) -> Column:
     """All matches of a pattern in order: array of (start, end, value), in code points, end exclusive.
 
     The text between the matches gives their places.
     """
-    found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
+    pattern = F.lit(pattern)
+    found = F.regexp_extract_all(text, pattern, F.lit(0))
     between = F.split(text, pattern, -1)
     parts = F.transform(found, lambda value, i: F.struct(value.alias("value"), F.length(F.get(between, i)).alias("gap")))
     none = F.array().cast("array<struct<start:int,end:int,value:string>>")
@@ -55,7 +56,7 @@ def located(text: Column, pattern: str) -> Column:
         return F.struct(end.alias("at"), F.concat(done["spans"], F.array(span)).alias("spans"))
 
     spans = F.aggregate(parts, F.struct(F.lit(0).alias("at"), none.alias("spans")), step, lambda done: done["spans"])
-    return F.when(F.regexp_count(text, F.lit(pattern)) > 0, spans).otherwise(none)
+    return F.when(F.regexp_count(text, pattern) > 0, spans).otherwise(none)
 
 
 def _passes_luhn(digits: Column) -> Column:
@@ -86,31 +87,34 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     return docs.withColumns({kind: valid(kind) for kind in PATTERNS})
 
 
-def _nearby_terms(found: DataFrame, reach: int) -> DataFrame:
-    """One row per entity and word within ``reach`` characters: row key, entity, context, term, start, end."""
+def _words(text: Column, pattern: str = WORD) -> Column:
+    """The different words of a text in lower case."""
+    return F.array_distinct(F.transform(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), lambda w: F.lower(w)))
 
-    def entities(kind: str) -> Column:
-        return F.transform(kind, lambda s: F.struct(F.concat(F.lit(f"{kind}:"), F.lower(s["value"])).alias("entity"),
-                                                    s["start"].alias("start"), s["end"].alias("end")))
 
-    each = (found.select("_key", "text", F.explode(F.concat(*map(entities, PATTERNS))).alias("e"))
-            .select("_key", "text", "e.*"))
-    begin = F.greatest(F.col("start") - reach, F.lit(0))
-    sides = each.withColumns({"before": F.substring("text", begin + 1, F.col("start") - begin),
-                              "after": F.substring("text", F.col("end") + 1, F.lit(reach)), "begin": begin})
+def _holders(found: DataFrame, reach: int) -> DataFrame:
+    """Row key, words and values of the texts that hold personal data.
 
-    def terms(side: str, offset: Column) -> Column:
-        return F.transform(located(F.col(side), TERM), lambda s: F.struct(
-            F.lower(s["value"]).alias("term"), (s["start"] + offset).alias("start"),
-            (s["end"] + offset).alias("end")))
+    Each value comes as (entity, context, terms): the terms are the whole words
+    within ``reach`` characters of it.
+    """
+    text = F.col("text")
+
+    def value(kind: str, s: Column) -> Column:
+        before = F.substring(text, F.greatest(s["start"] - reach, F.lit(0)) + 1, F.least(s["start"], F.lit(reach)))
+        after = F.substring(text, s["end"] + 1, F.lit(reach))
+        # Words end at the value and at both ends of the text, but not where the surroundings are cut.
+        around = F.concat(F.when(s["start"] <= reach, " ").otherwise(""), before, F.lit("  "), after,
+                          F.when(s["end"] + reach >= F.length(text), " ").otherwise(""))
+        return F.struct(F.concat(F.lit(f"{kind}:"), F.lower(s["value"])).alias("entity"),
+                        F.xxhash64(before, after).alias("context"), _words(around, WHOLE_WORD).alias("terms"))
 
-    return (sides.withColumn("context", F.xxhash64("before", "after"))
-            .select("_key", "entity", "context",
-                    F.explode(F.concat(terms("before", F.col("begin")), terms("after", F.col("end")))).alias("t"))
-            .select("_key", "entity", "context", "t.*"))
+    values = F.concat(*[F.transform(kind, lambda s, kind=kind: value(kind, s)) for kind in PATTERNS])
+    return (found.filter(" or ".join(f"size({kind}) > 0" for kind in PATTERNS))
+            .select("_key", _words(text).alias("words"), values.alias("values")))
 
 
-def revealing_terms(docs: DataFrame, nearby: DataFrame, min_disclosure: float) -> DataFrame:
+def revealing_terms(docs: DataFrame, holders: DataFrame, min_disclosure: float) -> DataFrame:
     """Entity, term and disclosure of the pairs that reach ``min_disclosure``.
 
     Probabilities are shares of documents. Most values occur once, so a single
@@ -118,11 +122,11 @@ def revealing_terms(docs: DataFrame, nearby: DataFrame, min_disclosure: float) -
     c / (c + 1) for c different contexts of the pair. Copies of a text repeat a
     context and so are no further evidence.
     """
-    entities = nearby.groupBy("entity").agg(F.count_distinct("_key").alias("n_entity"))
-    pairs = nearby.groupBy("entity", "term").agg(F.count_distinct("_key").alias("n_pair"),
-                                                 F.count_distinct("context").alias("contexts"))
-    words = F.array_distinct(F.split(F.lower("text"), WORD_BREAK))
-    frequency = docs.select(F.explode(words).alias("term")).groupBy("term").agg(F.count("*").alias("n_term"))
+    values = holders.select("_key", F.explode("values").alias("v")).select("_key", "v.*")
+    entities = values.groupBy("entity").agg(F.count_distinct("_key").alias("n_entity"))
+    pairs = (values.withColumn("term", F.explode("terms")).groupBy("entity", "term")
+             .agg(F.count_distinct("_key").alias("n_pair"), F.count_distinct("context").alias("contexts")))
+    frequency = docs.select(F.explode(_words(F.col("text"))).alias("term")).groupBy("term").agg(F.count("*").alias("n_term"))
     rarity = F.lit(float(docs.count())) / F.col("n_entity")
     given_word = F.col("contexts") / (F.col("contexts") + 1) * F.col("n_pair") / F.col("n_term")
     return (pairs.join(entities, "entity").join(frequency, "term")
@@ -150,31 +154,49 @@ def _places(kind: str) -> Column:
                                                 s["end"].alias("end")))
 
 
-def sanitise(docs: DataFrame, reach: int = 60, min_disclosure: float = 0.5,
-             remove_from: float = 0.8) -> DataFrame:
+def _terms_to_mask(holders: DataFrame, revealing: DataFrame, remove_from: float) -> DataFrame:
+    """Row key and _terms: the words of a text that reveal a value it holds, with their kind of span."""
+    entities = F.array_distinct(F.transform("values", lambda v: v["entity"]))
+    words = (holders.select("_key", "words", F.explode(entities).alias("entity"))
+             .select("_key", "entity", F.explode("words").alias("term")))
+    kind = F.when(F.col("disclosure") >= remove_from, "removed").otherwise("term")
+    return (words.join(revealing, ["entity", "term"])
+            .groupBy("_key", "term").agg(F.max("disclosure").alias("disclosure"))
+            .groupBy("_key").agg(F.map_from_entries(F.collect_list(F.struct("term", kind))).alias("_terms")))
+
+
+def sanitise(docs: DataFrame, reach: int = 60, min_disclosure: float = 0.5, remove_from: float = 0.8) -> DataFrame:
     """Add base_spans, spans (array of kind, start, end) and masked_text; all input columns stay.
 
     ``base_spans`` holds the values found by pattern, ``spans`` also the words
-    that reveal them: kind ``term`` from ``min_disclosure`` on, ``removed`` from
-    ``remove_from`` on. Order: kind as listed in PATTERNS, then start. NULL and
+    that reveal them, wherever they stand in a text that holds the value: kind
+    ``term`` from ``min_disclosure`` on, ``removed`` from ``remove_from`` on.
+    What a word discloses is estimated from the ``reach`` characters around
+    the values. Order: kind as listed in PATTERNS, then start. NULL and
     empty texts have no spans and stay as they are. Rows equal in id and text
     are treated alike. Input columns named like an added one are replaced.
     """
     docs = docs.drop("base_spans", "spans", "masked_text", *PATTERNS)
     keyed = docs.withColumn("_key", F.xxhash64("doc_id", "text"))
     found = find_personal_data(keyed)
-    nearby = written(_nearby_terms(found, reach), "terms-near-personal-data")
-    revealing = revealing_terms(docs, nearby, min_disclosure)
-    kind = F.when(F.col("disclosure") >= remove_from, "removed").otherwise("term")
-    terms = written(nearby.join(revealing, ["entity", "term"])
-                    .groupBy("_key", "start", "end").agg(F.max("disclosure").alias("disclosure"))
-                    .groupBy("_key").agg(F.array_sort(F.collect_list(F.struct(
-                        kind.alias("kind"), F.col("start"), F.col("end")))).alias("_terms")), "revealing-terms")
+    holders = written(_holders(found, reach), "texts-with-personal-data")
+    revealing = revealing_terms(docs, holders, min_disclosure)
+    terms = written(_terms_to_mask(holders, revealing, remove_from), "revealing-terms")
+
+    text = F.col("text")
+    spelled = F.filter(F.array_distinct(F.regexp_extract_all(text, F.lit(WORD), F.lit(0))),
+                       lambda w: F.map_contains_key("_terms", F.lower(w)))
+    pattern = F.concat(F.lit(r"(?<!\p{L})(?:"), F.array_join(spelled, "|"), F.lit(r")(?!\p{L})"))
+    places = F.transform(located(text, F.col("_pattern")), lambda s: F.struct(
+        F.col("_terms")[F.lower(s["value"])].alias("kind"), s["start"].alias("start"), s["end"].alias("end")))
+    outside_values = F.array_sort(F.filter(places, lambda s: ~F.exists(
+        "base_spans", lambda b: (b["start"] <= s["start"]) & (s["end"] <= b["end"]))))
     return (found.withColumn("base_spans", F.concat(*map(_places, PATTERNS))).drop(*PATTERNS)
             .join(terms, "_key", "left").drop("_key")
+            .withColumn("_pattern", F.when(F.col("_terms").isNotNull(), pattern))
             .withColumn("spans", F.when(F.col("_terms").isNull(), F.col("base_spans"))
-                        .otherwise(F.concat("base_spans", F.array_sort(F.col("_terms")))))
-            .withColumn("masked_text", _masked(F.col("text"), F.col("spans"))).drop("_terms"))
+                        .otherwise(F.concat("base_spans", outside_values)))
+            .withColumn("masked_text", _masked(text, F.col("spans"))).drop("_terms", "_pattern"))
 
 
 def listed(spans: str) -> Column:
