@@ -163,6 +163,16 @@ def test_toxicity_of_held_out_documents(spark, odd_docs):
     assert toxicity.score_toxicity(odd_docs, lexicon).filter("score between 0 and 1").count() == len(ODD_TEXTS) + 1
 
 
+def test_rare_insults_enter_the_lexicon(spark):
+    # Invented: one insult in most toxic texts, another in 25 of 4,000, as in a rare language.
+    rows = [(i, f"{'zorgel' if i < 50 else 'blarg'} says number {i}" if i % 2 else f"mister says number {i}", i % 2)
+            for i in range(8000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    weights = toxicity.fit_lexicon(docs.select("doc_id", "text"), docs.select("doc_id", "toxic")).weights
+    assert {"blarg", "zorgel"} <= {word for word in ("blarg", "zorgel", "mister") if any(map(word.startswith, weights))}
+    assert not any(map("mister".startswith, weights))
+
+
 def test_lexicon_sees_through_disguises():
     # Invented insults in disguise; the phrases are harmless uses of the same words.
     lexicon = toxicity.Lexicon({"idiot": 4.0, "trash": 4.0}, toxicity.EXCEPTIONS, (1.0, 1.0, -2.0))

@@ -112,16 +112,19 @@ def _chosen_stems(toxic: Counter, weights: dict[str, float]) -> dict[str, float]
 
 
 def fit_lexicon(docs: DataFrame, labels: DataFrame, sample_size: int = 6000, min_texts: int = 5,
-                min_share: float = 0.01, min_weight: float = 2.5, max_stems: int = 20_000,
+                min_evidence: float = 18.0, min_weight: float = 2.5, max_stems: int = 20_000,
                 exceptions: tuple[str, ...] = EXCEPTIONS) -> Lexicon:
     """Learn the lexicon from labelled texts.
 
     ``docs`` has doc_id and text, ``labels`` doc_id and toxic (0 or 1). Fitted
     on about ``sample_size`` labelled documents of each class, so the sample
     that joins the documents is bounded. A stem's weight is the log of how
-    much more often toxic texts hold it than others; stems in fewer than
-    ``min_texts`` toxic texts, in a smaller share of them than ``min_share``, or below ``min_weight`` are left out. Rows with
-    NULL ids or labels teach nothing; without labels every score is low.
+    much more often toxic texts hold it than others. Stems in fewer than
+    ``min_texts`` toxic texts or below ``min_weight`` are left out, and those whose
+    likelihood ratio statistic is below ``min_evidence``: chance reaches 18 for
+    about one stem in 100,000, however common its language is. Copies of a text
+    are no further evidence. Rows with NULL ids or labels teach nothing; without
+    labels every score is low.
     """
     chosen = sample_per_class(labels.select("doc_id", "toxic").filter("toxic in (0, 1)"), "toxic", "doc_id",
                               sample_size)
@@ -132,14 +135,20 @@ def fit_lexicon(docs: DataFrame, labels: DataFrame, sample_size: int = 6000, min
         words = [set(WORD.findall(fold(t))) for t in texts]
         return pd.Series([sorted({w[:n] for w in found for n in STEM_LENGTHS if n <= len(w)}) for found in words])
 
-    sizes = {r["toxic"]: r["count"] for r in sample.groupBy("toxic").count().collect()}
+    texts = sample.dropDuplicates(["text", "toxic"])
+    sizes = {r["toxic"]: r["count"] for r in texts.groupBy("toxic").count().collect()}
     if not sizes.get(1) or not sizes.get(0):
         return Lexicon({}, exceptions, (0.0, 0.0, -5.0))
-    counts = (sample.repartition(TRAINING_TASKS, "doc_id")
+    counts = (texts.repartition(TRAINING_TASKS, "doc_id")
               .select(F.explode(stems("text")).alias("stem"), "toxic").groupBy("stem")
               .agg(F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("other")))
     weight = F.log((F.col("toxic") + 0.5) / (sizes[1] + 1)) - F.log((F.col("other") + 0.5) / (sizes[0] + 1))
-    strong = (counts.withColumn("weight", weight).filter((F.col("toxic") >= max(min_texts, min_share * sizes[1])) & (weight >= min_weight))
+    share = sizes[1] / (sizes[1] + sizes[0])
+    both = F.col("toxic") + F.col("other")
+    evidence = 2 * (F.col("toxic") * F.log(F.col("toxic") / (both * share))
+                    + F.when(F.col("other") > 0, F.col("other") * F.log(F.col("other") / (both * (1 - share)))).otherwise(0))
+    strong = (counts.withColumn("weight", weight)
+              .filter((F.col("toxic") >= min_texts) & (weight >= min_weight) & (evidence >= min_evidence))
               .orderBy(F.desc("weight"), "stem").limit(max_stems).collect())
     lexicon = Lexicon(_chosen_stems(Counter({r["stem"]: r["toxic"] for r in strong}),
                                     {r["stem"]: r["weight"] for r in strong}), exceptions)
