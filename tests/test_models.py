@@ -109,16 +109,30 @@ def test_one_shard_equals_plain_mini_batches(spark):
     learner = trainer.MiniBatchLearner(net, batch_size=16)
     fit = df.where(F.col("role") == "train")
     w, _, _ = trainer.train(learner, fit, epochs=2, seed=3, shards=1)
-    pdf = fit.toPandas().sort_values("seq_id").reset_index(drop=True)
     ref = learner.init(np.random.default_rng(3))
     state = learner.init_state(ref)
     for epoch in (1, 2):
-        order = np.random.default_rng([3, epoch, 0]).permutation(len(pdf))
-        learner.fit_shard(ref, state, pdf.iloc[order].reset_index(drop=True), (epoch, 0))
+        pdf = fit.orderBy(F.xxhash64("seq_id", F.lit(3), F.lit(epoch))).toPandas()
+        learner.fit_shard(ref, state, pdf, (epoch, 0))
     for k in ref:
         assert np.allclose(ref[k], w[k], atol=1e-9)
 
 
+class FewRowsLearner(trainer.MiniBatchLearner):
+    """Fails when it is given more than a few mini-batches at once."""
+
+    def fit_shard(self, w, s, pdf, *progress):
+        if len(pdf) > 1024:
+            raise MemoryError(f"{len(pdf)} rows at once")
+        super().fit_shard(w, s, pdf, *progress)
+
+
+def test_a_task_never_holds_its_whole_shard(spark):
+    learner = FewRowsLearner(networks.PooledEmbedding(vocab=80), batch_size=512)
+    _, history, _ = trainer.train(learner, _separable(spark, n=3000), epochs=1, shards=1)
+    assert len(history) == 1
+
+
 def test_trainer_learns_and_is_repeatable(spark):
     df = _separable(spark)
     learner = trainer.MiniBatchLearner(networks.PooledEmbedding(vocab=80), batch_size=16,
