@@ -12,8 +12,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from textlens.llm import (collision_search, hamming_search, language_id, mixing, ngram_join, packing, personal_data,
-                          token_counts, toxicity, weak_quality)
+from textlens.llm import (collision_search, cross_polytope, hamming_search, language_id, mixing, ngram_join, packing,
+                          personal_data, token_counts, toxicity, weak_quality)
 from textlens.llm.tables import by_remainder, read
 
 
@@ -85,3 +85,8 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality of each document, learned from heuristics over all documents."""
     docs = read(spark, data_dir, "documents").select("doc_id", "text")
     return weak_quality.score_quality(docs, weak_quality.fit_quality(docs))
+
+
+def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of embeddings with equal labels, linked by a cosine of at least 0.98."""
+    return cross_polytope.near_duplicate_vectors(read(spark, data_dir, "embeddings"), within="label", threshold=0.98)

@@ -28,10 +28,10 @@ def ranges(first: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return np.repeat(first - ends + counts, counts) + np.arange(ends[-1] if len(ends) else 0)
 
 
-def usable(vectors: DataFrame) -> DataFrame:
-    """vec_id and embedding (as doubles) of the vectors with finite components that are not all zero."""
+def usable(vectors: DataFrame, *others: str) -> DataFrame:
+    """vec_id, embedding (as doubles) and other columns of the vectors with finite components, not all zero."""
     finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf")))
-    return (vectors.select("vec_id", F.col("embedding").cast("array<double>").alias("embedding"))
+    return (vectors.select("vec_id", F.col("embedding").cast("array<double>").alias("embedding"), *others)
             .filter(F.col("vec_id").isNotNull() & finite & F.exists("embedding", lambda x: x != 0)))
 
 
