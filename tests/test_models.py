@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import functools
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from textlens.functions import text as tx
-from textlens.operators import dictionary, linear, metrics, networks, trainer
+from textlens.operators import dictionary, fasttext, linear, metrics, networks, trainer
 from textlens.operators import features as fx
 
 
@@ -76,7 +78,7 @@ def test_network_gradients(name):
     grads, _, _ = net.step_grads(w, x, y)
 
     def loss(weights):
-        p, _, _ = net.forward(weights, x, True)
+        p, _, _ = net.forward(weights, x, networks.Batch(5))
         return net.row_losses(p, y).mean()
 
     for k in grads:
@@ -103,40 +105,61 @@ def _separable(spark, n=400, length=20, seed=5):
     return spark.createDataFrame(rows, "seq_id long, ids array<int>, label int, role string")
 
 
-def test_one_shard_equals_plain_mini_batches(spark):
-    df = _separable(spark, n=120)
-    net = networks.PooledEmbedding(vocab=80)
-    learner = trainer.MiniBatchLearner(net, batch_size=16)
-    fit = df.where(F.col("role") == "train")
-    w, _, _ = trainer.train(learner, fit, epochs=2, seed=3, shards=1)
-    ref = learner.init(np.random.default_rng(3))
-    state = learner.init_state(ref)
-    for epoch in (1, 2):
-        pdf = fit.orderBy(F.xxhash64("seq_id", F.lit(3), F.lit(epoch))).toPandas()
-        learner.fit_shard(ref, state, pdf, (epoch, 0))
-    for k in ref:
-        assert np.allclose(ref[k], w[k], atol=1e-9)
-
+@pytest.mark.parametrize("network", [networks.PooledEmbedding, networks.BatchNormEmbedding, networks.ConvEmbedding])
+def test_any_number_of_tasks_equals_plain_mini_batches(spark, network):
+    fit = _separable(spark, n=120).where(F.col("role") == "train")
+    learner = trainer.MiniBatchLearner(network(vocab=80), batch_size=16)
+    trained = [trainer.train(learner, fit, epochs=2, seed=3, shards=shards)[0] for shards in (1, 4)]
 
-class FewRowsLearner(trainer.MiniBatchLearner):
+    want = learner.init(np.random.default_rng(3))
+    state = learner.optimizer.init(want, [k for k in want if k not in learner.network.state_keys])
+    pdf = fit.orderBy(F.xxhash64("seq_id", F.lit(3))).toPandas()
+    training = learner.start(fit, "seq_id", seed=3, shards=1)
+    for epoch in (1, 2):
+        a, c = training.places(epoch)
+        shuffled = pdf.iloc[np.argsort((a * np.arange(len(pdf)) + c) % len(pdf))]
+        for start in range(0, len(pdf), 16):
+            part = shuffled.iloc[start:start + 16]
+            grads, stats, _ = learner.network.step_grads(want, learner.inputs(list(part["ids"])), part["label"].to_numpy(float))
+            learner.optimizer.step(want, state, grads)
+            want.update(stats)
+    training.close()
+    for w in trained:
+        for k in want:
+            assert np.allclose(want[k], w[k], atol=1e-9), k
+
+
+class FewRowsLearner(fasttext.NgramLearner):
     """Fails when it is given more than a few mini-batches at once."""
 
-    def fit_shard(self, w, s, pdf, *progress):
+    def fit_slice(self, w, pdf, *place):
         if len(pdf) > 1024:
             raise MemoryError(f"{len(pdf)} rows at once")
-        super().fit_shard(w, s, pdf, *progress)
+        super().fit_slice(w, pdf, *place)
 
 
 def test_a_task_never_holds_its_whole_shard(spark):
-    learner = FewRowsLearner(networks.PooledEmbedding(vocab=80), batch_size=512)
+    learner = FewRowsLearner(buckets=80, epochs=1)
     _, history, _ = trainer.train(learner, _separable(spark, n=3000), epochs=1, shards=1)
     assert len(history) == 1
 
 
+def test_only_touched_rows_are_sent_and_add_up():
+    rng = np.random.default_rng(0)
+    changes = [{"E": np.where(rng.random((50, 1)) < 0.1, rng.standard_normal((50, 3)), 0), "b": rng.standard_normal(2)}
+               for _ in range(5)]
+    sent = [trainer.touched_rows(c) for c in changes]
+    assert all(len(s["E"][0]) == (c["E"] != 0).any(axis=1).sum() for s, c in zip(sent, changes))
+    total = functools.reduce(trainer.merged_rows, sent)
+    dense = np.zeros((50, 3))
+    dense[total["E"][0]] = total["E"][1]
+    assert np.allclose(dense, sum(c["E"] for c in changes))
+
+
 def test_trainer_learns_and_is_repeatable(spark):
     df = _separable(spark)
-    learner = trainer.MiniBatchLearner(networks.PooledEmbedding(vocab=80), batch_size=16,
-                                       optimizer=networks.Adam(rate=0.01))
+    learner = trainer.MiniBatchLearner(networks.PooledEmbedding(vocab=80), batch_size=64,
+                                       optimizer=networks.Adam(rate=0.03))
     fit = df.where(F.col("role") == "train")
     w1, hist, _ = trainer.train(learner, fit, df, epochs=15, seed=11, shards=2)
     w2, _, _ = trainer.train(learner, fit.repartition(5), df, epochs=15, seed=11, shards=2)

@@ -8,6 +8,7 @@ import os
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 import oracle
 from textlens.functions import text as tx
@@ -77,14 +78,33 @@ def test_holdout_must_leave_training_rows(spark, data_dir):
 class CountingLearner:
     """Each shard's weights become its mean key, so the average over all shards is the mean of all keys."""
 
-    init = staticmethod(lambda rng: {"w": np.zeros(3)})
-    init_state = staticmethod(lambda w: {})
+    batch_size = 1
 
-    def fit_shard(self, w, s, pdf, progress):
-        w["w"] = np.full(3, pdf["seq_id"].mean())
+    def init(self, rng):
+        return {"w": np.zeros(3)}
+
+    def start(self, rows, key, seed, shards):
+        return trainer.ShardTraining(self, rows, key, seed, shards)
+
+    def fit_slice(self, w, pdf, epoch, before, total):
+        w["w"] += pdf["seq_id"].sum() / total
 
 
 def test_many_shards_average_like_one(spark):
     rows = spark.range(1000).selectExpr("id as seq_id", "0 as label")
     w, _, _ = trainer.train(CountingLearner(), rows, epochs=1, shards=150)
     assert np.allclose(w["w"], 499.5)
+
+
+def test_every_shard_has_its_own_task(spark):
+    rows = spark.range(1000).selectExpr("id as seq_id", "0 as label")
+    training = trainer.ShardTraining(CountingLearner(), rows, "seq_id", seed=1, shards=20)
+    held = training.rows.groupBy(F.spark_partition_id()).agg(F.count_distinct("_shard").alias("shards")).collect()
+    training.close()
+    assert [r.shards for r in held] == [1] * 20
+
+
+def test_convolution_learns_with_small_batches_on_several_tasks(spark):
+    large = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    scored = embedding.conv_embedding_job(spark, large, head_holdout=50, epochs=4, batch=32)
+    assert scored.agg(F.avg((F.col("prediction") == F.col("label")).cast("int"))).first()[0] >= 0.8

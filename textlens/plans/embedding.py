@@ -2,7 +2,7 @@
 
 Inputs are the padded training sets: ids capped at the embedding size, cut
 or padded to a fixed length, with a train / validation / test role. Training
-runs on the sharded trainer; scoring broadcasts the weights to the tasks.
+runs in synchronous mini-batches; scoring broadcasts the weights to the tasks.
 """
 
 from __future__ import annotations
@@ -26,8 +26,9 @@ SETTINGS = {
 # How each padded variant brings a sequence to its fixed length.
 PADDING = {"tail256": sq.pad_keep_tail, "head250": sq.pad_keep_head}
 
-# Rows that validate the convolutional network. Large corpora hold out 10,000; pass that for them.
-HEAD_HOLDOUT = 50
+# Rows that validate the convolutional network: by default, and in corpora of some thousand sequences.
+HEAD_HOLDOUT = 10_000
+SMALL_HEAD_HOLDOUT = 50
 
 
 def padded_inputs(spark: SparkSession, data_dir: str, variant: str, head_holdout: int = HEAD_HOLDOUT) -> DataFrame:
@@ -61,17 +62,17 @@ def _test_scores(learner, w, rows: DataFrame) -> DataFrame:
     return test.select("seq_id", "label").join(scored, "seq_id")
 
 
-def _train_and_score(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    learner, w, _, rows = fit_network(spark, data_dir, name)
+def _train_and_score(spark: SparkSession, data_dir: str, name: str, **settings) -> DataFrame:
+    learner, w, _, rows = fit_network(spark, data_dir, name, **settings)
     out = run_dir(spark, f"{name}-embedding")
     _test_scores(learner, w, rows).write.parquet(out)
     rows.unpersist()
     return spark.read.parquet(out).select("seq_id", "label", "probability", "prediction")
 
 
-def train_pooled_embedding(spark: SparkSession, data_dir: str) -> DataFrame:
+def train_pooled_embedding(spark: SparkSession, data_dir: str, epochs: int = 40, batch: int = 512) -> DataFrame:
     """Pooled-embedding network, cross-entropy, on tail-truncated sequences; test predictions."""
-    return _train_and_score(spark, data_dir, "pooled")
+    return _train_and_score(spark, data_dir, "pooled", epochs=epochs, batch=batch)
 
 
 def train_batchnorm_embedding(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,7 +82,7 @@ def train_batchnorm_embedding(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def train_conv_embedding(spark: SparkSession, data_dir: str) -> DataFrame:
     """Convolutional embedding network on head-truncated sequences; test predictions."""
-    return _train_and_score(spark, data_dir, "conv")
+    return _train_and_score(spark, data_dir, "conv", head_holdout=SMALL_HEAD_HOLDOUT)
 
 
 def training_history(spark: SparkSession, data_dir: str, name: str = "pooled") -> DataFrame:
@@ -153,6 +154,11 @@ def conv_embedding_job(spark: SparkSession, data_dir: str, out_dir: str | None =
                 batch=batch).select("seq_id", "label", "probability", "prediction")
 
 
+def small_conv_embedding_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same job for corpora of some thousand sequences, which cannot spare 10,000 for validation."""
+    return conv_embedding_job(spark, data_dir, head_holdout=SMALL_HEAD_HOLDOUT)
+
+
 def pooled_embedding_job(spark: SparkSession, data_dir: str, out_dir: str | None = None, epochs: int | None = None,
                          batch: int | None = None) -> DataFrame:
     """Train and save both pooled networks with a tail holdout; score test sequences with each."""
