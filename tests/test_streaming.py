@@ -6,12 +6,14 @@ import os
 import tempfile
 
 import pandas as pd
+import pytest
 
 from pyspark.sql import functions as F
 
 from textlens.functions import text as tx
-from textlens.operators import linear
+from textlens.operators import linear, scoring
 from textlens.sources.tables import read_table
+from textlens.streaming import hourly
 from textlens.streaming import scoring as stream_scoring
 from textlens.streaming import term_counts
 
@@ -77,3 +79,42 @@ def test_request_stream_drops_copies_across_batches(spark, data_dir):
     assert first < len(keys)
     ids = {r.request_id for r in got.select("request_id").distinct().collect()}
     assert ids <= set(reqs["request_id"])
+
+
+def test_hourly_figures_do_not_depend_on_batching(spark, data_dir):
+    """Late requests, copies in far batches and a restart give the figures of the whole log."""
+    reqs = read_table(spark, data_dir, "score_requests").toPandas()
+    reqs["received_at"] = pd.to_datetime(reqs["received_at"]).dt.tz_localize("UTC")
+    # Made up: the first file comes last in time, and the last one repeats requests of the first.
+    parts = [reqs.iloc[30:], reqs.iloc[:15], pd.concat([reqs.iloc[15:30], reqs.iloc[30:45]])]
+    inbox, out = (tempfile.mkdtemp(prefix="textlens-hourly-") for _ in range(2))
+    weights = read_table(spark, data_dir, "term_weights")
+    for i, part in enumerate(parts):
+        part.to_parquet(os.path.join(inbox, f"{i}.parquet"), index=False, coerce_timestamps="us",
+                        allow_truncated_timestamps=True)
+        if i != 1:  # The restarted job finds two new files.
+            got = hourly.stream_hourly_scoring(spark, inbox, weights, out, files_per_batch=1)
+    got = {(r.endpoint, r.hour_start): r[2:] for r in got.collect()}
+
+    scored = stream_scoring.score_request_stream_job(spark, data_dir).toPandas()
+    distinct = reqs.drop_duplicates("request_id")
+    assert sum(v[0] for v in got.values()) == len(distinct)
+    want = {}
+    for key, rows in distinct.groupby(["endpoint", distinct["received_at"].dt.floor("h").dt.tz_localize(None)]):
+        found = scored[scored["request_id"].isin(rows["request_id"])]
+        mean = found["probability"].mean() if len(found) else None
+        want[key] = (len(rows), found["request_id"].nunique(), len(found), found["label"].sum(), mean)
+    assert got.keys() == want.keys()
+    for key, values in want.items():
+        assert got[key][:4] == values[:4]
+        assert got[key][4] == (None if values[4] is None else pytest.approx(values[4]))
+
+
+def test_json_instances_keep_their_types(spark):
+    body = '{"instances": ["good film", 5, null, "", {"a": 1}, "5"]}'
+    rows = [(1, "application/json", body), (2, "application/json", body + " x"), (3, "application/json", '{"instances": 1}')]
+    requests = spark.createDataFrame(rows, "request_id long, content_type string, body string").selectExpr(
+        "*", "'text-classifier' as endpoint", "current_timestamp() as received_at")
+    got = [(r.request_id, r.text, r.reason) for r in scoring.parse_requests(requests).orderBy("request_id", "position").collect()]
+    assert got == [(1, "good film", None), (1, None, "not a text"), (1, None, "null instance"), (1, "", None),
+                   (1, None, "not a text"), (1, "5", None), (2, None, "unparseable body"), (3, None, "unparseable body")]

@@ -8,6 +8,8 @@ which input files each batch took.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,11 +24,11 @@ COUNT_MODEL = "review-counts-lr"
 TFIDF_MODEL = "review-tfidf-linear"
 
 
-def _batch_dir(root: str, batch_id: int) -> str:
+def batch_dir(root: str, batch_id: int) -> str:
     return f"{root}/batch_id={batch_id}"
 
 
-def _run(stream: DataFrame, handler, checkpoint: str) -> None:
+def run_stream(stream: DataFrame, handler, checkpoint: str) -> None:
     query = (stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
     query.awaitTermination()
@@ -56,9 +58,9 @@ def score_review_stream(spark: SparkSession, source: str, stop_words: list[str],
                             tx.remove_stop_words(tx.tokenize("review"), stop_words).alias("kept"))
         scored = linear.linear_scores(docs, weights, intercept, "review_id", keep=("split", "label"))
         write_batch(scored.select("review_id", "split", "label", "probability", "prediction"),
-                    _batch_dir(results, batch_id))
+                    batch_dir(results, batch_id))
 
-    _run(stream, handle, f"{out_dir}/checkpoint")
+    run_stream(stream, handle, f"{out_dir}/checkpoint")
     return _read_sink(spark, results, "review_id bigint, split string, label int, probability double, "
                                       "prediction int")
 
@@ -71,11 +73,20 @@ def score_review_stream_job(spark: SparkSession, data_dir: str, out_dir: str | N
     return score_review_stream(spark, table_path(data_dir, "reviews"), words, weights, intercept, out)
 
 
-def _vector_weights(term_weights: DataFrame, model: str) -> tuple[list[float], float]:
-    terms, intercept = linear.model_weights(term_weights, model)
+@dataclass
+class ExportedModels:
+    """The two exported models as ``score_instances`` takes them, and the number of values of a vector instance."""
+
+    weights: tuple[DataFrame, float, list[float], float]
+    width: int
+
+
+def exported_models(term_weights: DataFrame) -> ExportedModels:
+    text, text_intercept = linear.model_weights(term_weights, COUNT_MODEL)
+    terms, intercept = linear.model_weights(term_weights, TFIDF_MODEL)
     # A linear model over dense features has one weight per feature: a bounded list.
-    rows = terms.orderBy("term").select("weight").collect()
-    return [float(r.weight) for r in rows], intercept
+    values = [float(r.weight) for r in terms.orderBy("term").select("weight").collect()]
+    return ExportedModels((text, text_intercept, values, intercept), len(values))
 
 
 def score_request_stream(spark: SparkSession, source: str, term_weights: DataFrame, out_dir: str,
@@ -89,10 +100,7 @@ def score_request_stream(spark: SparkSession, source: str, term_weights: DataFra
     reason; scored instances to ``results``; one JSON answer per request to
     ``responses``.
     """
-    text_weights, text_b = linear.model_weights(term_weights, COUNT_MODEL)
-    text_weights = text_weights.persist()
-    vector_w, vector_b = _vector_weights(term_weights, TFIDF_MODEL)
-    dim = len(vector_w)
+    models = exported_models(term_weights)
     roots = {name: f"{out_dir}/{name}" for name in ("results", "responses", "quarantine", "seen")}
     stream = parquet_stream(spark, source, SCORE_REQUESTS, files_per_batch)
 
@@ -109,23 +117,20 @@ def score_request_stream(spark: SparkSession, source: str, term_weights: DataFra
                 raise
             fresh_new = fresh
         fresh_new = fresh_new.persist()
-        parsed = scoring.parse_requests(fresh_new, dim).persist()
-        scored = scoring.score_instances(parsed, text_weights, text_b, vector_w, vector_b)
-        write_batch(scored, _batch_dir(roots["results"], batch_id))
-        done = batch.sparkSession.read.parquet(_batch_dir(roots["results"], batch_id))
-        write_batch(scoring.render_responses(done), _batch_dir(roots["responses"], batch_id))
+        parsed = scoring.parse_requests(fresh_new, models.width).persist()
+        scored = scoring.score_instances(parsed, *models.weights)
+        write_batch(scored, batch_dir(roots["results"], batch_id))
+        done = batch.sparkSession.read.parquet(batch_dir(roots["results"], batch_id))
+        write_batch(scoring.render_responses(done), batch_dir(roots["responses"], batch_id))
         write_batch(parsed.where(~F.col("ok")).select("request_id", "position", "endpoint", "received_at", "reason"),
-                    _batch_dir(roots["quarantine"], batch_id))
-        write_batch(fresh_new.select("request_id", "received_date"), _batch_dir(roots["seen"], batch_id),
+                    batch_dir(roots["quarantine"], batch_id))
+        write_batch(fresh_new.select("request_id", "received_date"), batch_dir(roots["seen"], batch_id),
                     partition_by=("received_date",))
         parsed.unpersist()
         fresh_new.unpersist()
         fresh.unpersist()
 
-    try:
-        _run(stream, handle, f"{out_dir}/checkpoint")
-    finally:
-        text_weights.unpersist()
+    run_stream(stream, handle, f"{out_dir}/checkpoint")
     return _read_sink(spark, roots["results"], "request_id bigint, position int, endpoint string, "
                                                "received_at timestamp, label int, probability double")
 

@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 
-def stream_path(path: str) -> str:
+def _file_system(spark: SparkSession, path: str):
+    """A path as Hadoop sees it, and the file system that holds it."""
+    located = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return located, located.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def stream_path(spark: SparkSession, path: str) -> str:
     """A path the file stream source accepts: folders as they are, a single file as a glob."""
-    local = path[len("file:"):] if path.startswith("file:") else path
-    if os.path.isfile(local):
+    located, files = _file_system(spark, path)
+    if files.exists(located) and files.getFileStatus(located).isFile():
         return path[:-1] + f"[{path[-1]}]"
     return path
 
@@ -21,14 +25,12 @@ def parquet_stream(spark: SparkSession, path: str, schema: StructType, files_per
     reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(stream_path(path))
+    return reader.parquet(stream_path(spark, path))
 
 
 def _committed(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hpath))
+    located, files = _file_system(spark, f"{path}/_SUCCESS")
+    return bool(files.exists(located))
 
 
 def write_batch(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> None:
