@@ -46,7 +46,8 @@ def located(text: Column, pattern: Column | str) -> Column:
     pattern = F.lit(pattern)
     found = F.regexp_extract_all(text, pattern, F.lit(0))
     between = F.split(text, pattern, -1)
-    parts = F.transform(found, lambda value, i: F.struct(value.alias("value"), F.length(F.get(between, i)).alias("gap")))
+    parts = F.filter(F.zip_with(found, between, lambda value, gap: F.struct(
+        value.alias("value"), F.length(gap).alias("gap"))), lambda part: part["value"].isNotNull())
     none = F.array().cast("array<struct<start:int,end:int,value:string>>")
 
     def step(done: Column, part: Column) -> Column:
@@ -92,10 +93,10 @@ def _words(text: Column, pattern: str = WORD) -> Column:
     return F.array_distinct(F.transform(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), lambda w: F.lower(w)))
 
 
-def _holders(found: DataFrame, reach: int) -> DataFrame:
-    """Row key, words and values of the texts that hold personal data.
+def _contexts(holders: DataFrame, reach: int) -> DataFrame:
+    """Row key and values of the texts that hold personal data, one row each.
 
-    Each value comes as (entity, context, terms): the terms are the whole words
+    Each value comes as entity, context and terms: the terms are the whole words
     within ``reach`` characters of it.
     """
     text = F.col("text")
@@ -110,11 +111,10 @@ def _holders(found: DataFrame, reach: int) -> DataFrame:
                         F.xxhash64(before, after).alias("context"), _words(around, WHOLE_WORD).alias("terms"))
 
     values = F.concat(*[F.transform(kind, lambda s, kind=kind: value(kind, s)) for kind in PATTERNS])
-    return (found.filter(" or ".join(f"size({kind}) > 0" for kind in PATTERNS))
-            .select("_key", _words(text).alias("words"), values.alias("values")))
+    return holders.select("_key", F.explode(values).alias("v")).select("_key", "v.*")
 
 
-def revealing_terms(docs: DataFrame, holders: DataFrame, min_disclosure: float) -> DataFrame:
+def revealing_terms(docs: DataFrame, values: DataFrame, min_disclosure: float) -> DataFrame:
     """Entity, term and disclosure of the pairs that reach ``min_disclosure``.
 
     Probabilities are shares of documents. Most values occur once, so a single
@@ -122,7 +122,6 @@ def revealing_terms(docs: DataFrame, holders: DataFrame, min_disclosure: float)
     c / (c + 1) for c different contexts of the pair. Copies of a text repeat a
     context and so are no further evidence.
     """
-    values = holders.select("_key", F.explode("values").alias("v")).select("_key", "v.*")
     entities = values.groupBy("entity").agg(F.count_distinct("_key").alias("n_entity"))
     pairs = (values.withColumn("term", F.explode("terms")).groupBy("entity", "term")
              .agg(F.count_distinct("_key").alias("n_pair"), F.count_distinct("context").alias("contexts")))
@@ -154,13 +153,17 @@ def _places(kind: str) -> Column:
                                                 s["end"].alias("end")))
 
 
-def _terms_to_mask(holders: DataFrame, revealing: DataFrame, remove_from: float) -> DataFrame:
-    """Row key and _terms: the words of a text that reveal a value it holds, with their kind of span."""
-    entities = F.array_distinct(F.transform("values", lambda v: v["entity"]))
-    words = (holders.select("_key", "words", F.explode(entities).alias("entity"))
-             .select("_key", "entity", F.explode("words").alias("term")))
+def _terms_to_mask(holders: DataFrame, values: DataFrame, revealing: DataFrame, remove_from: float) -> DataFrame:
+    """Row key and _terms: the words of a text that reveal a value it holds, with their kind of span.
+
+    Only words that reveal any value at all are paired with the values of
+    their text, so long lists of values stay cheap.
+    """
+    words = (holders.dropDuplicates(["_key"]).select("_key", F.explode(_words(F.col("text"))).alias("term"))
+             .join(revealing.select("term").distinct(), "term", "left_semi"))
+    pairs = words.join(values.select("_key", "entity").distinct(), "_key")
     kind = F.when(F.col("disclosure") >= remove_from, "removed").otherwise("term")
-    return (words.join(revealing, ["entity", "term"])
+    return (pairs.join(revealing, ["entity", "term"])
             .groupBy("_key", "term").agg(F.max("disclosure").alias("disclosure"))
             .groupBy("_key").agg(F.map_from_entries(F.collect_list(F.struct("term", kind))).alias("_terms")))
 
@@ -177,11 +180,13 @@ def sanitise(docs: DataFrame, reach: int = 60, min_disclosure: float = 0.5, remo
     are treated alike. Input columns named like an added one are replaced.
     """
     docs = docs.drop("base_spans", "spans", "masked_text", *PATTERNS)
-    keyed = docs.withColumn("_key", F.xxhash64("doc_id", "text"))
-    found = find_personal_data(keyed)
-    holders = written(_holders(found, reach), "texts-with-personal-data")
-    revealing = revealing_terms(docs, holders, min_disclosure)
-    terms = written(_terms_to_mask(holders, revealing, remove_from), "revealing-terms")
+    found = (find_personal_data(docs.withColumn("_key", F.xxhash64("doc_id", "text")))
+             .withColumn("base_spans", F.concat(*map(_places, PATTERNS))))
+    holds_values = F.size("base_spans") > 0
+    holders = written(found.filter(holds_values), "texts-with-personal-data")
+    values = written(_contexts(holders, reach), "personal-values")
+    revealing = written(revealing_terms(docs, values, min_disclosure), "revealing-terms")
+    terms = written(_terms_to_mask(holders, values, revealing, remove_from), "terms-to-mask")
 
     text = F.col("text")
     spelled = F.filter(F.array_distinct(F.regexp_extract_all(text, F.lit(WORD), F.lit(0))),
@@ -191,12 +196,14 @@ def sanitise(docs: DataFrame, reach: int = 60, min_disclosure: float = 0.5, remo
         F.col("_terms")[F.lower(s["value"])].alias("kind"), s["start"].alias("start"), s["end"].alias("end")))
     outside_values = F.array_sort(F.filter(places, lambda s: ~F.exists(
         "base_spans", lambda b: (b["start"] <= s["start"]) & (s["end"] <= b["end"]))))
-    return (found.withColumn("base_spans", F.concat(*map(_places, PATTERNS))).drop(*PATTERNS)
-            .join(terms, "_key", "left").drop("_key")
-            .withColumn("_pattern", F.when(F.col("_terms").isNotNull(), pattern))
-            .withColumn("spans", F.when(F.col("_terms").isNull(), F.col("base_spans"))
-                        .otherwise(F.concat("base_spans", outside_values)))
-            .withColumn("masked_text", _masked(text, F.col("spans"))).drop("_terms", "_pattern"))
+    masked = (holders.join(terms, "_key", "left")
+              .withColumn("_pattern", F.when(F.col("_terms").isNotNull(), pattern))
+              .withColumn("spans", F.when(F.col("_terms").isNull(), F.col("base_spans"))
+                          .otherwise(F.concat("base_spans", outside_values))))
+    masked = written(masked.drop("_terms", "_pattern"), "spans-to-mask").withColumn("masked_text", _masked(text, F.col("spans")))
+    # Texts without values, nearly all of them, stay where they are.
+    others = found.filter(~holds_values).withColumns({"spans": F.col("base_spans"), "masked_text": text})
+    return others.unionByName(masked).drop("_key", *PATTERNS)
 
 
 def listed(spans: str) -> Column:
