@@ -19,6 +19,8 @@ from textlens.llm.vector_blocks import nearest_rows
 
 # Share of a normal distribution within one standard deviation.
 WITHIN_ONE = 0.683
+FIRST_RADIUS = 0.6
+WIDENED = 1.1
 
 
 def directions(width: int, seed: int) -> np.ndarray:
@@ -27,59 +29,59 @@ def directions(width: int, seed: int) -> np.ndarray:
 
 
 def search_block(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, vectors: np.ndarray, k: int,
-                 seed: int) -> list[tuple]:
-    """The k largest inner products found for each query among the vectors.
+                 seed: int, verified: np.ndarray | None = None) -> list[tuple]:
+    """The k largest inner products found for each query among fewer than 65,536 vectors.
 
     One more component gives all vectors the same length, so the largest
     inner product becomes the smallest distance. A vector at distance d lies
-    within d / sqrt(width) of the query in about 68% of the arrays; the
-    collision threshold is two standard deviations of that count below.
+    within d / sqrt(width) of the query in about 68% of the arrays, which is the
+    collision threshold. A window is a range of places in a sorted array, so the
+    windows that hold a vector are counted from its places alone. ``verified``
+    counts the vectors that each query was compared with.
     """
     squares = (vectors ** 2).sum(axis=1)
     longest = squares.max()
     level = np.column_stack([vectors, np.sqrt(np.maximum(longest - squares, 0))])
     width = level.shape[1]
     axes = directions(width, seed)
-    projected = level @ axes
-    order = np.argsort(projected, axis=0).T.copy()
-    arrays = np.take_along_axis(projected.T, order, axis=1)
-    threshold = max(1, int(WITHIN_ONE * width - 2 * np.sqrt(0.1 * width)))
+    projected = (level @ axes).T
+    order = np.argsort(projected, axis=1)
+    arrays = np.take_along_axis(projected, order, axis=1)
+    places = np.empty(order.shape, np.uint16)
+    np.put_along_axis(places, order, np.arange(len(ids), dtype=np.uint16)[None, :], axis=1)
+    threshold = max(1, round(WITHIN_ONE * width))
 
-    found = []
-    for query_id, query, centre in zip(query_ids, queries, queries @ axes[:-1]):
-        count = np.zeros(len(ids), np.int64)
-        verified = np.zeros(len(ids), bool)
-        verified[ids == query_id] = True
-        near, scores = np.empty(0, np.int64), np.empty(0)
-        left = right = np.array([np.searchsorted(a, c) for a, c in zip(arrays, centre)])
-        query_square = query @ query
-        radius = 0.25 * np.sqrt(longest + query_square)
-        while True:
-            half = radius / np.sqrt(width)
-            to_left = np.array([np.searchsorted(a, c - half) for a, c in zip(arrays, centre)])
-            to_right = np.array([np.searchsorted(a, c + half, side="right") for a, c in zip(arrays, centre)])
-            entered = [o[a:b] for o, a, b in zip(order, to_left, left)] + [o[a:b] for o, a, b in
-                                                                           zip(order, right, to_right)]
-            count += np.bincount(np.concatenate(entered), minlength=len(ids))
-            left, right = to_left, to_right
-            fresh = np.flatnonzero((count >= threshold) & ~verified)
-            verified[fresh] = True
-            near = np.concatenate([near, fresh])
-            scores = np.concatenate([scores, np.einsum("ij,j->i", vectors[fresh], query)])
-            if len(near) > k:
-                best = np.lexsort((ids[near], -scores))[:k]
-                near, scores = near[best], scores[best]
-            if verified.all():
-                break
-            if len(near) == k:
-                needed = np.sqrt(max(longest + query_square - 2 * scores.min(), 0))
-                if needed <= radius:
-                    break
-                radius = needed
-            else:
-                radius *= 2
-        found.extend((query_id, i, s) for i, s in zip(ids[near], scores))
-    return found
+    centres = (queries @ axes[:-1]).T
+    square = longest + (queries ** 2).sum(axis=1)
+    radius = np.sqrt(square) * FIRST_RADIUS
+    unseen = ids[None, :] != query_ids[:, None]
+    near = [np.empty(0, np.int64)] * len(queries)
+    scores = [np.empty(0)] * len(queries)
+    searching = np.arange(len(queries))
+    while len(searching):
+        half = radius[searching] / np.sqrt(width)
+        first = np.array([a.searchsorted(c - half) for a, c in zip(arrays, centres[:, searching])]).T
+        last = np.array([a.searchsorted(c + half, side="right") for a, c in zip(arrays, centres[:, searching])]).T
+        going_on = []
+        for q, start, size in zip(searching, first.astype(np.uint16), (last - first).astype(np.uint16)):
+            # Places before the window wrap around to large numbers.
+            count = np.add.reduce(places - start[:, None] < size[:, None], axis=0, dtype=np.uint8 if width < 256 else np.uint32)
+            # Twice the largest distance from the centre exceeds every distance: then all that are left are compared.
+            fresh = np.flatnonzero(((count >= threshold) | (radius[q] > 2 * np.sqrt(square[q]))) & unseen[q])
+            unseen[q, fresh] = False
+            near[q] = np.concatenate([near[q], fresh])
+            scores[q] = np.concatenate([scores[q], vectors[fresh] @ queries[q]])
+            if verified is not None:
+                verified[q] += len(fresh)
+            if len(near[q]) > k:
+                best = np.lexsort((ids[near[q]], -scores[q]))[:k]
+                near[q], scores[q] = near[q][best], scores[q][best]
+            covered = len(near[q]) == k and square[q] - 2 * scores[q].min() <= radius[q] ** 2
+            if not covered and unseen[q].any():
+                going_on.append(q)
+        searching = np.array(going_on, np.int64)
+        radius[searching] *= WIDENED
+    return [(query_id, i, s) for query_id, n, found in zip(query_ids, near, scores) for i, s in zip(ids[n], found)]
 
 
 def nearest_by_inner_product(vectors: DataFrame, is_query: Column, k: int = 20, seed: int = 7) -> DataFrame:
