@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -165,3 +166,44 @@ def test_pipeline_stages(spark, odd_dir):
         sizes.append(docs.count())
     assert sizes[0] > sizes[1] > sizes[2] == sizes[3] > 0
     assert corpus_pipeline.STAGES[4][1](spark, docs, odd_dir).filter("length > 4096").isEmpty()
+
+
+@pytest.mark.parametrize("same_side", [True, False])
+def test_links_span_the_components_of_all_pairs(same_side):
+    rng = np.random.default_rng(4)
+    for _ in range(20):
+        bases = [rng.choice(400, 30, replace=False) for _ in range(rng.integers(1, 6))]
+        sets = []
+        for _ in range(40):
+            one = bases[rng.integers(len(bases))].copy()
+            changed = rng.integers(0, 6)
+            one[:changed] = rng.integers(0, 400, changed)
+            sets.append(np.unique(one).astype(np.uint64))
+        rows, columns = (np.arange(40),) * 2 if same_side else (np.arange(20), np.arange(20, 40))
+        linked = [(i, j) for i in rows for j in columns if i != j and
+                  100 * len(np.intersect1d(sets[i], sets[j])) >= 80 * len(np.union1d(sets[i], sets[j]))]
+        got = ngram_join.spanning_links(sets, rows, columns, 80)
+        assert set(got) <= set(linked) | {(j, i) for i, j in linked}
+        assert components(got) == components(linked)
+
+
+def components(links):
+    groups = list(range(40))
+    for i, j in links:
+        low, high = sorted((groups[i], groups[j]))
+        groups = [low if g == high else g for g in groups]
+    return groups
+
+
+def test_search_compares_few_vectors_and_finds_nearly_all(spark):
+    rng = np.random.default_rng(5)
+    vectors = rng.standard_normal((4000, 64))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    ids, queries = np.arange(4000), np.arange(0, 4000, 100)
+    compared = np.zeros(len(queries), int)
+    found = collision_search.search_block(queries, vectors[queries], ids, vectors, 20, 7, compared)
+    scores = vectors[queries] @ vectors.T
+    scores[np.arange(len(queries)), queries] = -np.inf
+    true = {(q, v) for q, row in zip(queries, np.argsort(-scores)[:, :20]) for v in row}
+    assert len({(q, v) for q, v, _ in found} & true) >= 0.9 * len(true)
+    assert compared.mean() < 0.5 * len(ids)

@@ -198,3 +198,19 @@ def test_empty_tables_give_empty_results(spark):
     assert language_id.identify_languages(none, language_id.fit_centroids(none)).isEmpty()
     assert toxicity.score_toxicity(none, toxicity.fit_lexicon(none, none)).isEmpty()
     assert weak_quality.score_quality(none, weak_quality.fit_quality(none)).isEmpty()
+
+
+def test_a_long_list_of_addresses_is_masked(spark):
+    # Made-up addresses.
+    text = " ".join(f"Person writes from user{i}@mail{i}.org today." for i in range(400))
+    docs = spark.createDataFrame([(1, text), (2, "Nothing here today."), (3, None)], "doc_id long, text string")
+    got = {r.doc_id: r for r in personal_data.sanitise(docs).collect()}
+    assert len(got[1].base_spans) == 400 and "@" not in got[1].masked_text
+    assert got[2].masked_text == "Nothing here today." and got[2].spans == [] and got[3].masked_text is None
+
+
+def test_numbers_are_not_words_but_disguised_letters_are():
+    lexicon = toxicity.Lexicon({"ass": 3.0, "idiot": 3.0})
+    assert lexicon.features("455 people paid $455, 4.55 or 455.") == (0.0, 0.0)
+    for text in ("what an 1d10t", "\u00efdi\u00f6t!", "\U0001d422\U0001d41d\U0001d422\U0001d428\U0001d42d"):
+        assert lexicon.features(text)[0] > 0, text

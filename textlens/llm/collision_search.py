@@ -19,6 +19,7 @@ from textlens.llm.vector_blocks import nearest_rows
 
 # Share of a normal distribution within one standard deviation.
 WITHIN_ONE = 0.683
+SLACK = 0.75
 FIRST_RADIUS = 0.6
 WIDENED = 1.1
 
@@ -34,8 +35,8 @@ def search_block(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, ve
 
     One more component gives all vectors the same length, so the largest
     inner product becomes the smallest distance. A vector at distance d lies
-    within d / sqrt(width) of the query in about 68% of the arrays, which is the
-    collision threshold. A window is a range of places in a sorted array, so the
+    within d / sqrt(width) of the query in about 68% of the arrays; the collision
+    threshold is SLACK standard deviations of that count below. A window is a range of places in a sorted array, so the
     windows that hold a vector are counted from its places alone. ``verified``
     counts the vectors that each query was compared with.
     """
@@ -49,7 +50,7 @@ def search_block(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, ve
     arrays = np.take_along_axis(projected, order, axis=1)
     places = np.empty(order.shape, np.uint16)
     np.put_along_axis(places, order, np.arange(len(ids), dtype=np.uint16)[None, :], axis=1)
-    threshold = max(1, round(WITHIN_ONE * width))
+    threshold = max(1, round(WITHIN_ONE * width - SLACK * np.sqrt(WITHIN_ONE * (1 - WITHIN_ONE) * width)))
 
     centres = (queries @ axes[:-1]).T
     square = longest + (queries ** 2).sum(axis=1)

@@ -31,12 +31,15 @@ from pyspark.sql.window import Window
 from textlens.llm.components import connected_components
 from textlens.llm.grams import mixed, shingle_set
 from textlens.llm.tables import written
+from textlens.llm.vector_blocks import ranges
 
 # First set size of each size class: classes grow by about a quarter.
 SIZE_CLASSES = np.unique(np.ceil(1.25 ** np.arange(120)).astype(np.int64))
 # Sets with fewer column groups than this are dealt into them several times.
 LEAST_GROUPS = 32
-BLOCK_NGRAMS = 2_000_000
+BLOCK_NGRAMS = 500_000
+# Members from which on it pays to leave a group's own columns out of the product.
+LARGE_GROUP = 8
 
 
 def set_id(ngrams: np.ndarray) -> int:
@@ -70,31 +73,70 @@ def column_group_hashes(ngrams: np.ndarray, percent: int) -> np.ndarray:
     return np.concatenate(out).astype(np.int64)
 
 
+class _Holders:
+    """Which of the ``members`` among the sets hold each n-gram: the columns of the product."""
+
+    def __init__(self, ngrams: np.ndarray, holder: np.ndarray):
+        self.ngrams, self.holder = ngrams, holder
+
+    @classmethod
+    def of(cls, sets: list[np.ndarray], members: np.ndarray) -> _Holders:
+        held = np.concatenate([sets[j] for j in members])
+        order = np.argsort(held, kind="stable")
+        return cls(held[order], np.repeat(members, [len(sets[j]) for j in members])[order])
+
+    def without(self, left_out: np.ndarray) -> _Holders:
+        kept = ~left_out[self.holder]
+        return _Holders(self.ngrams[kept], self.holder[kept])
+
+    def linked(self, ngrams: np.ndarray, sizes: np.ndarray, percent: int) -> np.ndarray:
+        """One row of the product, compared with the threshold: the sets that it links."""
+        first = np.searchsorted(self.ngrams, ngrams)
+        entries = ranges(first, np.searchsorted(self.ngrams, ngrams, side="right") - first)
+        overlap = np.bincount(self.holder[entries], minlength=len(sizes))
+        return np.flatnonzero((overlap > 0) & (100 * overlap >= percent * (len(ngrams) + sizes - overlap)))
+
+
 def spanning_links(sets: list[np.ndarray], rows: np.ndarray, columns: np.ndarray, percent: int) -> list[tuple]:
-    """Links between the sets among ``rows`` and those among ``columns``, as few as connect them.
+    """Links between the sets among ``rows`` and those among ``columns``, enough to connect all that are linked.
 
-    Row i of the product is accumulated from the lists of documents that hold
-    each of its n-grams; all overlaps are computed, and links inside what is
-    already connected are left out.
+    The first row of a group is multiplied with all columns, and the first
+    column it links with all rows. Near copies are then known to be connected,
+    and their rows are multiplied only with the columns outside their group.
     """
     sizes = np.array([len(s) for s in sets])
-    held = np.concatenate([sets[j] for j in columns])
-    order = np.argsort(held, kind="stable")
-    held, holder = held[order], np.repeat(columns, sizes[columns])[order]
+    column_holders = _Holders.of(sets, columns)
+    row_holders = column_holders if np.array_equal(rows, columns) else _Holders.of(sets, rows)
     connected = np.arange(len(sets))
+    grouped = np.zeros(len(sets), bool)
     links = []
-    for i in rows:
-        first = np.searchsorted(held, sets[i])
-        counts = np.searchsorted(held, sets[i], side="right") - first
-        ends = np.cumsum(counts)
-        entries = np.repeat(first - ends + counts, counts) + np.arange(ends[-1])
-        overlap = np.bincount(holder[entries], minlength=len(sets))
-        linked = np.flatnonzero((overlap > 0) & (100 * overlap >= percent * (sizes[i] + sizes - overlap)))
+
+    def connect(i: int, linked: np.ndarray) -> None:
         others, at = np.unique(connected[linked], return_index=True)
         for other, j in zip(others, linked[at]):
             if other != connected[i]:
                 links.append((i, j))
                 connected[connected == other] = connected[i]
+
+    for i in rows:
+        if grouped[i]:
+            continue
+        linked = column_holders.linked(sets[i], sizes, percent)
+        connect(i, linked)
+        linked = linked[linked != i]
+        if len(linked):
+            same = row_holders.linked(sets[linked[0]], sizes, percent)
+            connect(linked[0], same)
+            grouped[same[same != i]] = True
+
+    left = rows[grouped[rows]]
+    left = left[np.argsort(connected[left], kind="stable")]
+    for members in np.split(left, np.flatnonzero(np.diff(connected[left])) + 1):
+        outside = column_holders
+        if len(members) >= LARGE_GROUP:
+            outside = column_holders.without(connected == connected[members[0]])
+        for i in members:
+            connect(i, outside.linked(sets[i], sizes, percent))
     return links
 
 
@@ -218,7 +260,7 @@ def near_duplicates(docs: DataFrame, words: int, percent: int) -> DataFrame:
                       .select("component", "set_id", "doc_id", "n"), "ngram-members")
 
     def links(group: pd.DataFrame) -> pd.DataFrame:
-        group = group.assign(ngrams=[shingle_set(t or "", words) for t in group["text"]])
+        group = group.assign(ngrams=[shingle_set(t or "", words) for t in group.pop("text")])
         # An id can come with several texts: keep the one that the set was made of.
         group = group[[len(s) > 0 and set_id(s) == i for s, i in zip(group["ngrams"], group["set_id"])]]
         group = group.groupby("set_id", as_index=False).agg(

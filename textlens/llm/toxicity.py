@@ -1,7 +1,8 @@
 """Score toxicity with a weighted lexicon matched by an Aho-Corasick automaton.
 
-Texts are folded first: lower case, letters that look like Latin ones, digits
-and signs used in place of letters, invisible characters. Lexicon entries are
+Texts are folded first: lower case without accents, letters that look like Latin
+ones, digits and signs used in place of letters (but not numbers), invisible
+characters. Lexicon entries are
 word beginnings, so one stem covers its inflected forms. The summed weights of
 the matches, normalised by the length of the text, give the score. Matches
 inside exception phrases do not count.
@@ -10,6 +11,7 @@ inside exception phrases do not count.
 from __future__ import annotations
 
 import re
+import unicodedata
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -31,9 +33,11 @@ LOOK_ALIKES = ("авсԁеһіјкӏмпорѕтухѵԝԛ" "αβεικνορτ
 # Digits and signs written in place of letters.
 SUBSTITUTES = ("013457@$", "oieasta" "s")
 INVISIBLE = "­​‌‍⁠﻿"
-FULL_WIDTH = {0xFF41 + i: ord("a") + i for i in range(26)}
+ACCENTS = range(0x0300, 0x0370)
 FOLDED = (str.maketrans(*LOOK_ALIKES) | str.maketrans(*SUBSTITUTES) | dict.fromkeys(map(ord, INVISIBLE))
-          | FULL_WIDTH)
+          | dict.fromkeys(ACCENTS))
+# Digits and signs that no letter touches are numbers and stay out of words.
+NUMBER = re.compile(r"(?<![\w@$])[\d@$][\d@$.,]*(?![\w@$])")
 
 # Harmless phrases that hold words often used as insults.
 EXCEPTIONS = ("trash can", "trash bin", "clown fish", "pond scum", "soap scum", "idiot proof", "stupid simple")
@@ -44,7 +48,10 @@ WORD = re.compile(r"[^\W\d_]+")
 
 
 def fold(text: str | None) -> str:
-    return (text or "").lower().translate(FOLDED)
+    text = NUMBER.sub("#", text or "")
+    if not text.isascii():
+        text = unicodedata.normalize("NFKD", text)
+    return text.lower().translate(FOLDED)
 
 
 @dataclass
@@ -59,7 +66,7 @@ class Lexicon:
     def _automaton(self) -> ahocorasick.Automaton | None:
         automaton = ahocorasick.Automaton()
         for phrase in self.exceptions:
-            automaton.add_word(fold(phrase), (len(phrase), None))
+            automaton.add_word(fold(phrase), (len(fold(phrase)), None))
         for stem, weight in self.weights.items():
             automaton.add_word(stem, (len(stem), weight))
         if not len(automaton):
@@ -123,7 +130,8 @@ def fit_lexicon(docs: DataFrame, labels: DataFrame, sample_size: int = 6000, min
     ``min_texts`` toxic texts or below ``min_weight`` are left out, and those whose
     likelihood ratio statistic is below ``min_evidence``: chance reaches 18 for
     about one stem in 100,000, however common its language is. Copies of a text
-    are no further evidence. Rows with NULL ids or labels teach nothing; without
+    are no further evidence. The ``max_stems`` heaviest stems are kept, of three
+    letters and more. Rows with NULL ids or labels teach nothing; without
     labels every score is low.
     """
     chosen = sample_per_class(labels.select("doc_id", "toxic").filter("toxic in (0, 1)"), "toxic", "doc_id",
