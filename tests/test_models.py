@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from textlens.functions import text as tx
 from textlens.operators import dictionary, fasttext, linear, metrics, networks, trainer
 from textlens.operators import features as fx
+from textlens.plans import compare
 
 
 def test_encode_decode_round_trip(spark):
@@ -184,3 +185,28 @@ def test_early_stopping_rule(spark):
                                   min_epochs=5)
     # With a zero learning rate accuracy never improves: best is epoch 1, stop at epoch 5.
     assert best == 1 and len(hist) == 5
+
+
+@pytest.mark.parametrize("limit", [0, 200_000])
+def test_dictionary_lookups_agree_at_any_size(spark, monkeypatch, limit):
+    monkeypatch.setattr(dictionary, "LOOKUP_LIMIT", limit)
+    index = spark.createDataFrame([("film", 1), ("good", 2), ("rare", 9000)], "word string, rank int")
+    docs = spark.createDataFrame([(1, ["good", "film", None, "Film"]), (2, []), (3, None), (4, ["rare"])],
+                                 "id long, tokens array<string>")
+    assert {r.id: r.ids for r in dictionary.encode_tokens(docs, index, "id", num_words=100).collect()} == {
+        1: [1, 5, 4, 2, 2], 2: [1], 3: [1], 4: [1, 2]}
+    seqs = spark.createDataFrame([(1, [1, 4, None, 9003, 77]), (2, []), (3, None)], "id long, ids array<int>")
+    assert {r.id: r.text for r in dictionary.decode_ids(seqs, index, "id").collect()} == {
+        1: "<START> film ? rare ?", 2: "", 3: ""}
+
+
+def test_classifiers_are_compared_on_the_same_rows(spark, data_dir, tmp_path):
+    report = {r.model: r for r in compare.compare_classifiers_job(spark, data_dir, str(tmp_path / "c"), max_iter=10).collect()}
+    assert report.keys() == {"count_logistic", "tfidf_perceptron", "tfidf_linear", "ngram", "majority"}
+    assert len({r.test_rows for r in report.values()}) == 1
+    for r in report.values():
+        assert r.tp + r.fp + r.tn + r.fn == r.test_rows and r.accuracy == pytest.approx((r.tp + r.tn) / r.test_rows)
+    assert report["majority"].auc == 0.5
+    beside = spark.read.parquet(str(tmp_path / "c" / "predictions"))
+    assert beside.count() == report["ngram"].test_rows
+    assert beside.where("count_logistic = 1 and label = 1").count() == report["count_logistic"].tp

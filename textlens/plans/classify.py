@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textlens.functions import text as tx
-from textlens.operators import corpus as corpus_ops
 from textlens.operators import features as fx
 from textlens.operators import linear, metrics
 from textlens.plans.common import reviews, stop_words
@@ -196,12 +195,12 @@ def train_perceptron(spark: SparkSession, data_dir: str, max_iter: int = 100) ->
 def _validated_linear(train_features: DataFrame, regs=(0.0, 1e-3, 1e-2), validation_fraction: float = 0.2):
     """Fit one L2-penalised regression per penalty on part of the training rows.
 
-    The last ``validation_fraction`` of training rows in key order validate;
-    the penalty with the lowest validation log loss wins (smaller on ties).
+    A hash of the key chooses about ``validation_fraction`` of the rows to
+    validate; the penalty with the lowest validation log loss wins (smaller on ties).
     """
-    split = corpus_ops.holdout_tail(train_features, "review_id", validation_fraction).persist()
-    fit_rows = split.where(F.col("role") == "train")
-    val_rows = split.where(F.col("role") == "validation")
+    drawn = F.pmod(F.xxhash64("review_id"), F.lit(1000)) < 1000 * validation_fraction
+    split = train_features.withColumn("held_out", drawn).persist()
+    fit_rows, val_rows = split.where(~F.col("held_out")), split.where("held_out")
     best = None
     try:
         for reg in sorted(regs):
@@ -299,7 +298,7 @@ FROM ({SCORE_LINEAR_SQL}) WHERE label IS NOT NULL GROUP BY split
 def compare_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test predictions of the exported count model beside each review's text and label."""
     scored = score_linear(spark, data_dir).where(F.col("split") == "test").drop("split")
-    texts = reviews(spark, data_dir).select("review_id", F.col("review").alias("text"))
+    texts = reviews(spark, data_dir).where(F.col("split") == "test").select("review_id", F.col("review").alias("text"))
     return metrics.compare_predictions(scored, texts, "review_id").select(
         "review_id", "text", "label", "prediction", "probability", "match")
 
