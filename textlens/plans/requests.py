@@ -7,11 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textlens.functions import text as tx
-from textlens.operators import linear, scoring
+from textlens.operators import scoring
 from textlens.plans.classify import _normalized_model
 from textlens.plans.common import reviews, stop_words
 from textlens.sources.tables import read_table
-from textlens.streaming.scoring import COUNT_MODEL, TFIDF_MODEL, _vector_weights
+from textlens.streaming.scoring import exported_models
 
 
 def parse_scoring_requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,11 +23,9 @@ def parse_scoring_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scored_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each valid instance scored by the exported model of its endpoint."""
-    tw = read_table(spark, data_dir, "term_weights")
-    text_w, text_b = linear.model_weights(tw, COUNT_MODEL)
-    vec_w, vec_b = _vector_weights(tw, TFIDF_MODEL)
+    models = exported_models(read_table(spark, data_dir, "term_weights"))
     reqs = read_table(spark, data_dir, "score_requests").dropDuplicates(["request_id"])
-    return scoring.score_instances(scoring.parse_requests(reqs, len(vec_w)), text_w, text_b, vec_w, vec_b)
+    return scoring.score_instances(scoring.parse_requests(reqs, models.width), *models.weights)
 
 
 def scoring_responses(spark: SparkSession, data_dir: str) -> DataFrame:
