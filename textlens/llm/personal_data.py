@@ -202,7 +202,8 @@ def sanitise(docs: DataFrame, reach: int = 60, min_disclosure: float = 0.5, remo
                           .otherwise(F.concat("base_spans", outside_values))))
     masked = written(masked.drop("_terms", "_pattern"), "spans-to-mask").withColumn("masked_text", _masked(text, F.col("spans")))
     # Texts without values, nearly all of them, stay where they are.
-    others = found.filter(~holds_values).withColumns({"spans": F.col("base_spans"), "masked_text": text})
+    none = F.array().cast(found.schema["base_spans"].dataType)
+    others = found.filter(~holds_values).withColumns({"base_spans": none, "spans": none, "masked_text": text})
     return others.unionByName(masked).drop("_key", *PATTERNS)
 
 
