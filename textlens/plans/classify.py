@@ -16,9 +16,7 @@ from textlens.operators import features as fx
 from textlens.operators import linear, metrics
 from textlens.plans.common import reviews, stop_words
 from textlens.plans.profile import LABEL_SQL, TOKENS_SQL
-from textlens.sources.feature_csv import write_feature_csv
 from textlens.sources.tables import read_table
-from textlens.workspace import run_dir
 
 COUNT_MODEL = "review-counts-lr"
 TFIDF_MODEL = "review-tfidf-linear"
