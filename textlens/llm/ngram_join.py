@@ -13,7 +13,8 @@ where it can reach the threshold:
    each other; the components of these links contain all linked pairs.
 3. Each component is cut into row blocks of bounded size, ordered by set size.
    Pairs of blocks whose sizes allow a link are multiplied: overlap counts are
-   accumulated n-gram by n-gram and compared with the threshold exactly.
+   accumulated n-gram by n-gram and compared with the threshold exactly. A task
+   keeps one row block and streams the column blocks past it.
 
 Equal sets are handled once, so copies never multiply.
 """
@@ -30,6 +31,7 @@ from pyspark.sql.window import Window
 
 from textlens.llm.components import connected_components
 from textlens.llm.grams import mixed, shingle_set
+from textlens.llm.groups import whole_groups
 from textlens.llm.tables import written
 from textlens.llm.vector_blocks import ranges
 
@@ -37,7 +39,9 @@ from textlens.llm.vector_blocks import ranges
 SIZE_CLASSES = np.unique(np.ceil(1.25 ** np.arange(120)).astype(np.int64))
 # Sets with fewer column groups than this are dealt into them several times.
 LEAST_GROUPS = 32
-BLOCK_NGRAMS = 500_000
+BLOCK_NGRAMS = 1_000_000
+# Column blocks that pass a row block in one task.
+COLUMN_BLOCKS = 8
 # Members from which on it pays to leave a group's own columns out of the product.
 LARGE_GROUP = 8
 
@@ -217,11 +221,11 @@ def _row_blocks(members: DataFrame) -> DataFrame:
             .select("component", "set_id", "doc_id", "n", "total", F.floor(place / BLOCK_NGRAMS).alias("block")))
 
 
-def _block_pairs(members: DataFrame, percent: int) -> DataFrame:
+def _block_products(members: DataFrame, percent: int) -> DataFrame:
     """Deal the members of each component into products of row blocks that can hold links.
 
-    Small components share a product; ``job`` names it. A member is a row, a
-    column or both.
+    Small components share a product; ``job`` names it. The first ``block`` of
+    a job is its row block, to be multiplied with itself and all later ones.
     """
     total = members.agg(F.sum("n")).first()[0] or 0
     shared_jobs = total // BLOCK_NGRAMS + 1
@@ -231,13 +235,41 @@ def _block_pairs(members: DataFrame, percent: int) -> DataFrame:
     other = blocks.select("component", F.col("block").alias("to_block"), F.col("least").alias("to_least"))
     pairs = (blocks.join(other, "component")
              .filter((F.col("block") <= F.col("to_block")) & (percent * F.col("to_least") <= 100 * F.col("most"))))
-    job = F.when(F.col("total") > BLOCK_NGRAMS, F.xxhash64("component", "block", "to_block")).otherwise(
+    run = F.floor((F.col("to_block") - F.col("block")) / COLUMN_BLOCKS)
+    job = F.when(F.col("total") > BLOCK_NGRAMS, F.xxhash64("component", "block", run)).otherwise(
         F.pmod(F.xxhash64("component"), F.lit(shared_jobs)))
-    sides = (pairs.withColumn("job", job).select("component", "job", F.col("block").alias("from_block"), "to_block")
-             .withColumn("block", F.explode(F.array_distinct(F.array("from_block", "to_block")))))
-    return members.join(sides, ["component", "block"]).select(
-        "job", "doc_id", "set_id", (F.col("block") == F.col("from_block")).alias("is_row"),
-        (F.col("block") == F.col("to_block")).alias("is_column"))
+    sides = pairs.select("component", job.alias("job"), F.explode(F.array("block", "to_block")).alias("block")).distinct()
+    return members.join(sides, ["component", "block"]).select("job", "block", "doc_id", "set_id")
+
+
+def _product_links(words: int, percent: int):
+    """A function from texts ordered by job and block to links (a, b) between their sets."""
+
+    def sets_of(block: pd.DataFrame) -> dict[int, np.ndarray]:
+        sets = {}
+        for own, text in zip(block["set_id"], block["text"]):
+            ngrams = shingle_set(text or "", words)
+            # An id can come with several texts: keep the one that the set was made of.
+            if len(ngrams) and set_id(ngrams) == own:
+                sets[own] = ngrams
+        return sets
+
+    def links(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        job, rows = None, {}
+        for frame, starts in whole_groups(batches, ["job", "block"]):
+            for start, end in zip(starts, [*starts[1:], len(frame)]):
+                columns = sets_of(frame.iloc[start:end])
+                if frame["job"].iloc[start] != job:
+                    job, rows = frame["job"].iloc[start], columns
+                if rows and columns:
+                    sets = rows | columns
+                    ids = list(sets)
+                    row_places = np.arange(len(rows))
+                    column_places = row_places if columns is rows else np.arange(len(rows), len(sets))
+                    found = spanning_links(list(sets.values()), row_places, column_places, percent)
+                    yield pd.DataFrame([(ids[i], ids[j]) for i, j in found], columns=["a", "b"], dtype="int64")
+
+    return links
 
 
 def near_duplicates(docs: DataFrame, words: int, percent: int) -> DataFrame:
@@ -259,21 +291,10 @@ def near_duplicates(docs: DataFrame, words: int, percent: int) -> DataFrame:
     members = written(_candidates(sets).join(representatives, F.col("node") == F.col("set_id"))
                       .select("component", "set_id", "doc_id", "n"), "ngram-members")
 
-    def links(group: pd.DataFrame) -> pd.DataFrame:
-        group = group.assign(ngrams=[shingle_set(t or "", words) for t in group.pop("text")])
-        # An id can come with several texts: keep the one that the set was made of.
-        group = group[[len(s) > 0 and set_id(s) == i for s, i in zip(group["ngrams"], group["set_id"])]]
-        group = group.groupby("set_id", as_index=False).agg(
-            {"ngrams": "first", "is_row": "max", "is_column": "max"})
-        ids = group["set_id"].to_numpy()
-        rows, columns = (np.flatnonzero(group[side].to_numpy(bool)) for side in ("is_row", "is_column"))
-        if not len(rows) or not len(columns):
-            return pd.DataFrame({"a": [], "b": []}, dtype="int64")
-        found = spanning_links(list(group["ngrams"]), rows, columns, percent)
-        return pd.DataFrame([(ids[i], ids[j]) for i, j in found], columns=["a", "b"], dtype="int64")
-
-    joined = _block_pairs(members, percent).join(docs.select("doc_id", "text"), "doc_id")
-    components = connected_components(joined.groupBy("job").applyInPandas(links, "a long, b long"))
+    texts = _block_products(members, percent).join(docs.select("doc_id", "text"), "doc_id")
+    links = (texts.select("job", "block", "set_id", "text").repartition("job").sortWithinPartitions("job", "block")
+             .mapInPandas(_product_links(words, percent), "a long, b long"))
+    components = connected_components(links)
 
     labelled = (sets.select("doc_id", "n_shingles", "set_id")
                 .join(components.withColumnRenamed("node", "set_id"), "set_id", "left")
