@@ -6,6 +6,7 @@ import functools
 
 import numpy as np
 import pytest
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
 from textlens.functions import text as tx
@@ -200,6 +201,14 @@ def test_dictionary_lookups_agree_at_any_size(spark, monkeypatch, limit):
         1: "<START> film ? rare ?", 2: "", 3: ""}
 
 
+def test_sparse_vectors_are_never_made_dense(spark):
+    size = 1 << 30
+    df = spark.createDataFrame([(1, Vectors.sparse(size, [3, size - 1], [0.0, 2.5])), (2, Vectors.sparse(size, [], []))],
+                               ["id", "v"])
+    got = {r.id: (r.size, r.indices, r["values"]) for r in fx.sparse_arrays(df, "id", "v", size, "values").collect()}
+    assert got == {1: (size, [3, size - 1], [0.0, 2.5]), 2: (size, [], [])}
+
+
 def test_classifiers_are_compared_on_the_same_rows(spark, data_dir, tmp_path):
     report = {r.model: r for r in compare.compare_classifiers_job(spark, data_dir, str(tmp_path / "c"), max_iter=10).collect()}
     assert report.keys() == {"count_logistic", "tfidf_perceptron", "tfidf_linear", "ngram", "majority"}

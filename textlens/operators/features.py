@@ -95,22 +95,14 @@ def count_vectorizer(vocabulary: Sequence[str], input_col: str = "kept", out: st
     return CountVectorizerModel.from_vocabulary(list(vocabulary), inputCol=input_col, outputCol=out, minTF=1.0)
 
 
-def sparse_arrays(df: DataFrame, key: str, vector_col: str, size: int, values_from: str | None = None,
-                  values_name: str = "counts") -> DataFrame:
-    """``key, size, indices, <values_name>``: the non-zeros of ``vector_col`` as arrays.
+def sparse_arrays(df: DataFrame, key: str, vector_col: str, size: int, values_name: str = "counts") -> DataFrame:
+    """``key, size, indices, <values_name>``: the entries of the sparse vectors ``vector_col`` as arrays.
 
-    Each vector is converted to a dense array once, in its own projection, so
-    the index filter reads a column instead of converting again per element.
+    They are read as stored, so the work follows the entries of a vector and not its size.
     """
-    cols = [F.col(key), vector_to_array(F.col(vector_col)).alias("_dense")]
-    if values_from:
-        cols.append(vector_to_array(F.col(values_from)).alias("_values"))
-    dense = df.select(*cols)
-    idx = F.filter(F.sequence(F.lit(0), F.lit(size - 1)), lambda i: F.element_at("_dense", i + 1) != 0)
-    with_idx = dense.select("*", idx.alias("indices"))
-    source = "_values" if values_from else "_dense"
-    vals = F.transform("indices", lambda i: F.element_at(source, i + 1))
-    return with_idx.select(key, F.lit(size).alias("size"), "indices", vals.alias(values_name))
+    entries = F.unwrap_udt(vector_col)
+    return df.select(key, F.lit(size).alias("size"), entries["indices"].alias("indices"),
+                     entries["values"].alias(values_name))
 
 
 def idf_table(model, vocabulary: Sequence[str], spark) -> DataFrame:
