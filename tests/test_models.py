@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import functools
+import tracemalloc
+import types
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
@@ -201,6 +204,19 @@ def test_dictionary_lookups_agree_at_any_size(spark, monkeypatch, limit):
         1: "<START> film ? rare ?", 2: "", 3: ""}
 
 
+@pytest.mark.parametrize("known, entries, missing, to_type", [(["film", "good"], [4, 5], 2, pa.int32())])
+def test_lookups_make_no_object_per_token(known, entries, missing, to_type):
+    lists = pa.array([[known[1], known[0], None] * 100] * 2000 + [None, []])
+    found = dictionary.list_lookup(types.SimpleNamespace(value=(known, entries)), missing, to_type)
+    tracemalloc.start()
+    got = next(found(iter([lists])))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 1_000_000
+    assert got[0].as_py() == [entries[1], entries[0], missing] * 100
+    assert got[-2:].to_pylist() == [[], []] and len(got) == len(lists)
+
+
 def test_sparse_vectors_are_never_made_dense(spark):
     size = 1 << 30
     df = spark.createDataFrame([(1, Vectors.sparse(size, [3, size - 1], [0.0, 2.5])), (2, Vectors.sparse(size, [], []))],
