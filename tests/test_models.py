@@ -204,7 +204,8 @@ def test_dictionary_lookups_agree_at_any_size(spark, monkeypatch, limit):
         1: "<START> film ? rare ?", 2: "", 3: ""}
 
 
-@pytest.mark.parametrize("known, entries, missing, to_type", [(["film", "good"], [4, 5], 2, pa.int32())])
+@pytest.mark.parametrize("known, entries, missing, to_type", [
+    (["film", "good"], [4, 5], 2, pa.int32()), ([4, 5], ["film", "good"], "?", pa.string())])
 def test_lookups_make_no_object_per_token(known, entries, missing, to_type):
     lists = pa.array([[known[1], known[0], None] * 100] * 2000 + [None, []])
     found = dictionary.list_lookup(types.SimpleNamespace(value=(known, entries)), missing, to_type)
