@@ -175,6 +175,24 @@ def test_trainer_learns_and_is_repeatable(spark):
     assert scored.count() == 400
 
 
+def test_long_epochs_need_no_more_jobs_and_learn(spark):
+    df = _separable(spark, n=1600)
+    fit = df.where(F.col("role") == "train")
+    jobs = []
+    for batch in (64, 16):
+        learner = trainer.MiniBatchLearner(networks.PooledEmbedding(vocab=80), batch_size=batch,
+                                           optimizer=networks.Adam(rate=0.03))
+        spark.sparkContext.setJobGroup(f"batches of {batch}", "")
+        training = learner.start(fit, "seq_id", seed=3, shards=4)
+        w = learner.init(np.random.default_rng(3))
+        for epoch in range(1, 5):
+            w = training.run_epoch(w, epoch)
+        training.close()
+        jobs.append(len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"batches of {batch}")))
+        assert trainer.evaluate(learner, w, df)["val_acc"] >= 0.95
+    assert jobs[0] == jobs[1]
+
+
 def test_out_of_range_id_fails(spark):
     net = networks.ConvEmbedding(vocab=10)
     with pytest.raises(ValueError):
