@@ -134,6 +134,19 @@ def test_any_number_of_tasks_equals_plain_mini_batches(spark, network):
             assert np.allclose(want[k], w[k], atol=1e-9), k
 
 
+def test_add_rows_adds_repeated_rows_in_place():
+    rng = np.random.default_rng(0)
+    table, rows, values = rng.standard_normal((20, 3)), rng.integers(0, 20, 500), rng.standard_normal((500, 3))
+    want = table.copy()
+    np.add.at(want, rows, values)
+    fasttext.add_rows(table, rows, values)
+    assert np.array_equal(table, want)
+    fasttext.add_rows(table, rows[:0], values[:0])
+    assert np.array_equal(table, want)
+    with pytest.raises(ValueError):  # A table whose rows do not lie in order would be copied and stay unchanged.
+        fasttext.add_rows(np.zeros((3, 20)).T, rows, values)
+
+
 class FewRowsLearner(fasttext.NgramLearner):
     """Fails when it is given more than a few mini-batches at once."""
 
