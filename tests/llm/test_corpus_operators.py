@@ -81,6 +81,28 @@ def test_a_group_over_many_partitions_stays_whole(spark):
     assert found.count() == 5000 and found.select("component").distinct().count() == 1
 
 
+def test_texts_that_share_a_passage_are_no_candidates(spark):
+    rng = np.random.default_rng(8)
+    passage = " ".join(f"p{i}" for i in range(40))
+    docs = spark.createDataFrame([(i, f"{passage} {' '.join(f'w{x}' for x in rng.integers(0, 10**6, 40))}")
+                                  for i in range(400)], "doc_id long, text string")
+    sets = ngram_join._ngram_sets(docs, 5, 80).persist()
+    assert ngram_join._candidates(sets).count() > 100
+    # Only groups at the border of two partitions are taken as they are.
+    assert ngram_join._candidates(sets, 80).count() < 100
+
+
+def test_sketches_admit_every_link():
+    rng = np.random.default_rng(9)
+    for size in [1, 2, 9, 45, 250, 270, 1030, 5000] * 20:
+        whole = rng.integers(0, 2**63, size).astype(np.uint64)
+        changed = np.concatenate([whole[size // 9:], rng.integers(0, 2**63, size // 9).astype(np.uint64)])
+        sets = [whole, changed, whole[:size - size // 5], rng.integers(0, 2**63, size).astype(np.uint64)]
+        links = ngram_join.near_links([ngram_join.parity_sketch(s) for s in sets], np.array([len(s) for s in sets]), 80)
+        assert {0, 1, 2} <= {place for link in links for place in link} or size == 1
+        assert size < 45 or len(links) == 2
+
+
 def test_components_of_a_chain_and_a_star(spark):
     edges = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 150)] + [(7, 7), (3, 2)]
     found = connected_components(spark.createDataFrame(edges, "a long, b long")).collect()

@@ -9,8 +9,10 @@ where it can reach the threshold:
    a linked pair agrees completely in at least one of them. One hash per
    document and group therefore finds every candidate, and a passage that many
    documents share does not link them, as their groups hold other n-grams too.
-2. Documents that agree in a group are joined to its first document, not to
-   each other; the components of these links contain all linked pairs.
+2. Documents that agree in a group by chance are told apart by sketches, whose
+   distance is never above the number of n-grams in which two sets differ. The
+   others are joined to one of them, not all to each other; the components of
+   these links contain all linked pairs.
 3. Each component is cut into row blocks of bounded size, ordered by set size.
    Pairs of blocks whose sizes allow a link are multiplied: overlap counts are
    accumulated n-gram by n-gram and compared with the threshold exactly. A task
@@ -39,11 +41,16 @@ from textlens.llm.vector_blocks import ranges
 SIZE_CLASSES = np.unique(np.ceil(1.25 ** np.arange(120)).astype(np.int64))
 # Sets with fewer column groups than this are dealt into them several times.
 LEAST_GROUPS = 32
-BLOCK_NGRAMS = 1_000_000
+BLOCK_NGRAMS = 500_000
 # Column blocks that pass a row block in one task.
 COLUMN_BLOCKS = 8
 # Members from which on it pays to leave a group's own columns out of the product.
 LARGE_GROUP = 8
+# Members up to which one task compares the sketches of a column group.
+SKETCHED_GROUP = 20_000
+LEAST_SKETCH_BITS = 256
+# Texts whose n-grams are held at once.
+TEXTS_AT_ONCE = 1000
 
 
 def set_id(ngrams: np.ndarray) -> int:
@@ -77,6 +84,35 @@ def column_group_hashes(ngrams: np.ndarray, percent: int) -> np.ndarray:
     return np.concatenate(out).astype(np.int64)
 
 
+def parity_sketch(ngrams: np.ndarray) -> bytes:
+    """One bit per residue of the hashes: whether an odd number of n-grams has it.
+
+    An n-gram that only one of two sets holds changes one bit, so sketches
+    differ in at most as many bits as the sets in n-grams. The length is a
+    power of two, so that a sketch can be folded to the length of a shorter one.
+    """
+    bits = max(LEAST_SKETCH_BITS, 1 << (len(ngrams) - 1).bit_length())
+    odd = np.bincount((ngrams & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1
+    return np.packbits(odd.astype(np.uint8)).tobytes()
+
+
+def near_links(sketches: list[bytes], sizes: np.ndarray, percent: int) -> list[tuple[int, int]]:
+    """Links that connect all sets which can be linked by their sketches and sizes, as pairs of places."""
+    shortest = min(map(len, sketches)) // 8
+    bits = np.stack([np.bitwise_xor.reduce(np.frombuffer(s, np.uint64).reshape(-1, shortest)) for s in sketches])
+    left, links = np.arange(len(sketches)), []
+    while len(left) > 1:
+        reached, left = [left[0]], left[1:]
+        while reached and len(left):
+            i = reached.pop()
+            distance = np.bitwise_count(bits[left] ^ bits[i]).sum(axis=1, dtype=np.int64)
+            near = (100 + percent) * distance <= (100 - percent) * (sizes[left] + sizes[i])
+            found, left = left[near], left[~near]
+            links += [(i, j) for j in found]
+            reached += list(found)
+    return links
+
+
 class _Holders:
     """Which of the ``members`` among the sets hold each n-gram: the columns of the product."""
 
@@ -145,62 +181,94 @@ def spanning_links(sets: list[np.ndarray], rows: np.ndarray, columns: np.ndarray
 
 
 def _ngram_sets(docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """doc_id, n_shingles, set_id and the column group hashes, which copies in one partition give once."""
+    """doc_id, n_shingles, set_id and the sketch and column group hashes, which copies in one partition give once."""
 
     def sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         seen: set[int] = set()
         for batch in batches:
-            out = []
-            for text in batch["text"]:
-                ngrams = shingle_set(text or "", words)
-                own = set_id(ngrams) if len(ngrams) else None
-                fresh = own is not None and own not in seen
-                seen.add(own)
-                out.append((len(ngrams), own, column_group_hashes(ngrams, percent) if fresh else None))
-            n, ids, groups = zip(*out) if out else ((), (), ())
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "n_shingles": n, "set_id": pd.array(ids, "Int64"),
-                                "groups": pd.Series(groups, dtype=object, index=batch.index)})
+            for start in range(0, len(batch), TEXTS_AT_ONCE):
+                part = batch.iloc[start:start + TEXTS_AT_ONCE]
+                out = []
+                for text in part["text"]:
+                    ngrams = shingle_set(text or "", words)
+                    own = set_id(ngrams) if len(ngrams) else None
+                    fresh = own is not None and own not in seen
+                    seen.add(own)
+                    out.append((len(ngrams), own, parity_sketch(ngrams) if fresh else None,
+                                column_group_hashes(ngrams, percent) if fresh else None))
+                n, ids, sketches, groups = zip(*out)
+                yield pd.DataFrame({"doc_id": part["doc_id"], "n_shingles": n, "set_id": pd.array(ids, "Int64"),
+                                    "sketch": pd.Series(sketches, dtype=object, index=part.index),
+                                    "groups": pd.Series(groups, dtype=object, index=part.index)})
 
     return docs.select("doc_id", "text").mapInPandas(
-        sets, "doc_id long, n_shingles long, set_id long, groups array<long>")
+        sets, "doc_id long, n_shingles long, set_id long, sketch binary, groups array<long>")
 
 
-def _links_to_heads(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Links (a, b) from the sets of each column group to its first one, for rows ordered by group.
+def _shared_groups(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The sets of each column group that several share, with its first one (head), for rows ordered by group.
 
-    The first and last group of a partition can go on in others: their heads
-    are returned as well, as border rows.
+    ``members`` is equal for groups of the same sets. The first and last group
+    of a partition can go on in others: they are returned in any case, as
+    ``cut``, and so are groups too large for one task to compare.
     """
-    last_group = head = None
-    for batch in batches:
-        if batch.empty:
-            continue
-        groups, sets = batch["group"].to_numpy(), batch["set_id"].to_numpy()
-        starts = np.flatnonzero(np.concatenate([[True], groups[1:] != groups[:-1]]))
-        heads = sets[starts]
-        if last_group is None:
-            yield pd.DataFrame({"group": groups[:1], "a": sets[:1], "b": sets[:1], "border": True})
-        elif groups[0] == last_group:
-            heads[0] = head
-        last_group, head = groups[-1], heads[-1]
-        links = pd.DataFrame({"group": groups, "a": sets, "b": np.repeat(heads, np.diff(starts, append=len(sets))),
-                              "border": False})
-        yield links[links["a"] != links["b"]]
-    if last_group is not None:
-        yield pd.DataFrame({"group": [last_group], "a": [head], "b": [head], "border": [True]})
-
-
-def _candidates(sets: DataFrame) -> DataFrame:
+
+    def rows(frame: pd.DataFrame, starts: np.ndarray, first: bool, last: bool) -> pd.DataFrame:
+        sets = frame["set_id"].to_numpy()
+        lengths = np.diff(starts, append=len(sets))
+        cut = lengths > SKETCHED_GROUP
+        cut[:1] |= first
+        cut[-1:] |= last
+        members = mixed(np.add.reduceat(mixed(sets.astype(np.uint64)), starts)).astype(np.int64)
+        out = pd.DataFrame({"group": frame["group"].to_numpy(), "members": np.repeat(members, lengths), "set_id": sets,
+                            "head": np.repeat(sets[starts], lengths), "cut": np.repeat(cut, lengths)})
+        return out[np.repeat(cut | (lengths > 1), lengths)]
+
+    held, first = None, True
+    for whole in whole_groups(batches, ["group"]):
+        if held:
+            yield rows(*held, first, False)
+            first = False
+        held = whole
+    if held:
+        yield rows(*held, first, True)
+
+
+def _near_members(percent: int):
+    """A function from sets ordered by members to the links (a, b) that their sketches admit."""
+
+    def links(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame, starts in whole_groups(batches, ["members"]):
+            sets, sizes, sketches = frame["set_id"].to_numpy(), frame["n"].to_numpy(), list(frame["sketch"])
+            found = [(sets[start + i], sets[start + j]) for start, end in zip(starts, [*starts[1:], len(frame)])
+                     for i, j in near_links(sketches[start:end], sizes[start:end], percent)]
+            yield pd.DataFrame(found, columns=["a", "b"], dtype="int64").drop_duplicates()
+
+    return links
+
+
+def _candidates(sets: DataFrame, percent: int | None = None) -> DataFrame:
     """Sets (node) by component of the links between sets that agree in a column group.
 
-    Ranges of both columns split a group that very many sets share.
+    With ``percent``, sets whose sketches rule a link out are not linked.
+    Ranges of both columns split a group that very many sets share; its parts
+    are joined through their heads, whatever the sketches.
     """
-    links = written(sets.select(F.explode("groups").alias("group"), "set_id")
-                    .repartitionByRange("group", "set_id").sortWithinPartitions("group", "set_id")
-                    .mapInPandas(_links_to_heads, "group long, a long, b long, border boolean"), "ngram-links")
-    borders = links.filter("border")
-    across = borders.join(borders.groupBy("group").agg(F.min("a").alias("head")), "group").select("a", "head")
-    return connected_components(links.filter("not border").select("a", "b").union(across))
+    shared = written(sets.select(F.explode("groups").alias("group"), "set_id")
+                     .repartitionByRange("group", "set_id").sortWithinPartitions("group", "set_id")
+                     .mapInPandas(_shared_groups, "group long, members long, set_id long, head long, cut boolean"),
+                     "ngram-groups")
+    heads = shared.filter("cut").select("group", "head").distinct()
+    across = heads.join(heads.groupBy("group").agg(F.min("head").alias("b")), "group").select(F.col("head").alias("a"), "b")
+    if percent is None:
+        return connected_components(shared.select(F.col("set_id").alias("a"), F.col("head").alias("b")).union(across))
+    sketches = (sets.filter("sketch is not null").select("set_id", F.col("n_shingles").alias("n"), "sketch")
+                .dropDuplicates(["set_id"]))
+    near = (shared.filter("not cut").select("members", "set_id").distinct().join(sketches, "set_id")
+            .repartition("members").sortWithinPartitions("members")
+            .mapInPandas(_near_members(percent), "a long, b long"))
+    cut = shared.filter("cut").select(F.col("set_id").alias("a"), F.col("head").alias("b"))
+    return connected_components(near.union(cut).union(across))
 
 
 def _row_blocks(members: DataFrame) -> DataFrame:
@@ -288,7 +356,7 @@ def near_duplicates(docs: DataFrame, words: int, percent: int) -> DataFrame:
     sets = written(_ngram_sets(docs, words, percent), "ngram-sets")
     representatives = (sets.filter("set_id is not null and doc_id is not null").groupBy("set_id")
                        .agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n")))
-    members = written(_candidates(sets).join(representatives, F.col("node") == F.col("set_id"))
+    members = written(_candidates(sets, percent).join(representatives, F.col("node") == F.col("set_id"))
                       .select("component", "set_id", "doc_id", "n"), "ngram-members")
 
     texts = _block_products(members, percent).join(docs.select("doc_id", "text"), "doc_id")
