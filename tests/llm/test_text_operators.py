@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from textlens.llm import language_id, packing, personal_data, token_counts, toxicity, weak_quality
+from textlens.llm import language_id, packing, personal_data, token_counts, toxicity, weak_quality, word_bpe
 from textlens.llm.queries import word_tokenizer
 from textlens.llm.tables import by_remainder, read
 
@@ -33,6 +33,18 @@ def encoded():
     return lambda text: tokenizer.encode(text or "", add_special_tokens=False).ids
 
 
+def test_token_caches_hold_a_word_once(encoded):
+    with open(word_tokenizer(), encoding="utf-8") as f:
+        spec = f.read()
+    text = "river river, (river) don't été été, \tĉ\t ĉ Ã©"
+    counter, encoder = token_counts.TokenCounter(spec), packing.TokenEncoder(spec)
+    assert counter.count(text) == len(encoded(text))
+    assert encoder.encode(text) == np.array(encoded(text), "<u4").tobytes()
+    for owner in (counter, encoder):
+        caches = [c for c in vars(owner).values() if isinstance(c, word_bpe.ChunkCache)]
+        assert sum("river" in c for c in caches) == 1
+
+
 def test_token_counts_equal_the_tokenizer(odd_docs, encoded):
     rows = token_counts.count_tokens(odd_docs, word_tokenizer(), limit=5).collect()
     assert len(rows) == len(ODD_TEXTS) + 1

@@ -24,7 +24,7 @@ import pandas as pd
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-from textlens.llm.word_bpe import ChunkCache, WordSplitter, texts_of
+from textlens.llm.word_bpe import WordSplitter, WordValues, texts_of
 
 PIECES = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, "
           "offset long")
@@ -36,8 +36,8 @@ class TokenEncoder:
     def __init__(self, spec: str):
         self.splitter = WordSplitter(spec)
         model = self.splitter.tokenizer.model
-        self.by_word = ChunkCache(lambda w: np.array([t.id for t in model.tokenize(w)], "<u4").tobytes())
-        self.by_chunk = ChunkCache(lambda c: b"".join(map(self.by_word.__getitem__, self.splitter.words(c))))
+        self.by_chunk = WordValues(
+            self.splitter, lambda w: np.array([t.id for t in model.tokenize(w)], "<u4").tobytes(), b"".join).by_chunk
 
     def encode(self, text: str) -> bytes:
         out = []

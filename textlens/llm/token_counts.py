@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from textlens.llm.word_bpe import END_OF_WORD, ChunkCache, WordSplitter, texts_of
+from textlens.llm.word_bpe import END_OF_WORD, WordSplitter, WordValues, texts_of
 
 
 def merged_length(word: str, ranks: dict[tuple[str, str], int]) -> int:
@@ -52,8 +52,7 @@ class TokenCounter:
         self.splitter = WordSplitter(spec)
         merges = json.loads(spec)["model"]["merges"]
         self.ranks = {tuple(m) if isinstance(m, list) else tuple(m.split(" ")): i for i, m in enumerate(merges)}
-        self.by_word = ChunkCache(lambda word: merged_length(word, self.ranks))
-        self.by_chunk = ChunkCache(lambda c: sum(map(self.by_word.__getitem__, self.splitter.words(c))))
+        self.by_chunk = WordValues(self.splitter, lambda word: merged_length(word, self.ranks), sum).by_chunk
 
     def count(self, text: str) -> int:
         total = 0

@@ -21,7 +21,8 @@ WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
 # Printable ASCII and the Latin-1 letters: no normalisation can change these.
 PLAIN = re.compile("[!-~ß-öø-ÿ]+")
 END_OF_WORD = "</w>"
-MAX_CACHED_CHUNKS = 800_000
+# About 130 MB in each Python worker, which keeps them for its later tasks.
+MAX_CACHED_CHUNKS = 340_000
 MAX_CACHED_LENGTH = 64
 
 
@@ -83,6 +84,25 @@ class ChunkCache(dict):
         return value
 
 
+class WordValues:
+    """What a function gives for the BPE words of each chunk, as a list added up by ``joined``.
+
+    An ASCII word is also a chunk of its own, so one entry serves both; only
+    words in other byte symbols, which could be taken for text, are kept apart.
+    """
+
+    def __init__(self, splitter: WordSplitter, of_word: Callable[[str], object], joined: Callable[[Iterator], object]):
+        self._splitter, self._of_word, self._joined = splitter, of_word, joined
+        self.by_chunk = ChunkCache(self._of_chunk)
+        self.by_symbols = ChunkCache(of_word)
+
+    def _of_chunk(self, chunk: str):
+        words = self._splitter.words(chunk)
+        if words == [chunk] and chunk.isascii():
+            return self._of_word(chunk)
+        return self._joined((self.by_chunk if w.isascii() else self.by_symbols)[w] for w in words)
+
+
 def texts_of(batches: Iterator) -> Iterator[tuple]:
     """Batches with their texts, NULL read as the empty text."""
     for batch in batches:
