@@ -206,6 +206,29 @@ def test_long_epochs_need_no_more_jobs_and_learn(spark):
     assert jobs[0] == jobs[1]
 
 
+def test_long_epochs_deal_their_rows_to_the_tasks_once(spark, monkeypatch):
+    fit = _separable(spark, n=1600).where(F.col("role") == "train")
+    learner = trainer.MiniBatchLearner(networks.PooledEmbedding(vocab=80), batch_size=16)
+    training = learner.start(trainer.packed(fit), "seq_id", seed=3, shards=4)
+    w = training.run_epoch(learner.init(np.random.default_rng(3)), 1)
+
+    def shuffled(*_):
+        raise AssertionError("rows were dealt again")
+
+    monkeypatch.setattr(type(fit), "repartitionById", shuffled)
+    assert any(not np.array_equal(w[k], v) for k, v in training.run_epoch(w, 2).items())
+    training.close()
+
+
+def test_packed_ids_are_read_as_the_lists_they_were(spark):
+    df = _separable(spark, n=50)
+    learner = trainer.MiniBatchLearner(networks.PooledEmbedding(vocab=80))
+    plain, packed = (rows.orderBy("seq_id").toPandas()["ids"] for rows in (df, trainer.packed(df)))
+    assert np.array_equal(learner.inputs(list(plain)), learner.inputs(list(packed)))
+    with pytest.raises(ValueError):  # An id outside the embedding is still found.
+        trainer.MiniBatchLearner(networks.PooledEmbedding(vocab=10)).inputs(list(packed))
+
+
 def test_out_of_range_id_fails(spark):
     net = networks.ConvEmbedding(vocab=10)
     with pytest.raises(ValueError):
