@@ -6,11 +6,12 @@ import math
 import random
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from textlens.functions import text as tx
 from textlens.operators import corpus as corpus_ops
-from textlens.operators import sketches, terms
+from textlens.operators import ngrams, sketches, terms
 
 # Made-up reviews for the test (the small corpus of the worked examples).
 TINY = [(0, "Great film br br great cast", 1), (1, "The film was dull", 0), (2, "great  fun", 1),
@@ -137,3 +138,16 @@ def test_collocations_brute_force(spark):
         g2 = -2 * (ll(c12, c1, p) + ll(c2 - c12, n - c1, p) - ll(c12, c1, p1) - ll(c2 - c12, n - c1, p2))
         if g2 > 0:
             assert abs(got[(a, b)] - g2) < 1e-6
+
+
+@pytest.mark.parametrize("limit", [0, 200_000])
+def test_kept_words_stay_in_their_lines(spark, monkeypatch, limit):
+    monkeypatch.setattr(ngrams, "LOOKUP_LIMIT", limit)
+    lines = spark.createDataFrame(
+        [(1, "train", ["b", "x", "a", "b", None]), (2, "test", []), (3, "test", None), (4, None, ["x"])],
+        "id long, split string, tokens array<string>")
+    found = ngrams.kept_words(lines, ["id", "split"], spark.createDataFrame([("a",), ("b",)], "token string"))
+    assert {r.id: r.words for r in found.collect()} == {1: ["b", "a", "b"], 2: [], 3: [], 4: []}
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    # Only a list of words too long to be sent to the tasks takes the tokens out of their lines.
+    assert ("Generate" in plan) == (limit == 0)
